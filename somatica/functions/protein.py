@@ -53,7 +53,7 @@ def parse_protein_change(change: Column) -> dict[str, Column]:
     ok = change.rlike(PROTEIN_CHANGE_PATTERN)
     frm = F.when(ok, residue_letter(F.regexp_extract(change, PROTEIN_CHANGE_PATTERN, 1)))
     to = F.when(ok, residue_letter(F.regexp_extract(change, PROTEIN_CHANGE_PATTERN, 3)))
-    pos = F.when(ok, F.try_cast(F.regexp_extract(change, PROTEIN_CHANGE_PATTERN, 2), "long"))
+    pos = F.when(ok, (F.regexp_extract(change, PROTEIN_CHANGE_PATTERN, 2)).try_cast("long"))
     fc, tc = residue_class(frm), residue_class(to)
     return {
         "aa_position": pos,

@@ -36,3 +36,46 @@ def long_to_wide(long: DataFrame, row: str, column: str, value: str, columns: li
     """Pivot a long table to one column per name in ``columns`` (known up
     front, so Spark needs no extra pass to find them)."""
     return long.groupBy(row).pivot(column, columns).agg(F.first(value))
+
+
+def collapse_one_hot(matrix: DataFrame, by: str, column: str, how: str = "mean") -> DataFrame:
+    """Mean or median per group of the one-hot columns of ``column``, long
+    ``(by, feature, value)``, computed from category counts without
+    materialising the 0/1 matrix.
+
+    The mean is the category's share of all the group's rows; the median of
+    n values with c ones is read from the two middle ranks.  Every feature
+    in the vocabulary appears for every group.
+    """
+    from somatica.operators.encode import one_hot_name, vocabulary
+
+    names = sorted({f"{column}|{v.lower().replace(' ', '_')}" for v in vocabulary(matrix, column)})
+    rows = matrix.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    hits = (
+        matrix.filter(F.col(column).isNotNull())
+        .select(by, one_hot_name(column, F.col(column)).alias("feature"))
+        .groupBy(by, "feature")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    grid = rows.select(by, "_n", F.explode(F.array(*[F.lit(n) for n in names])).alias("feature"))
+    j = grid.join(hits, [by, "feature"], "left").withColumn("_c", F.coalesce(F.col("_c"), F.lit(0)))
+    if how == "mean":
+        value = F.col("_c") / F.col("_n")
+    else:
+        k1 = F.floor((F.col("_n") - 1) / 2)
+        k2 = F.floor(F.col("_n") / 2)
+        zeros = F.col("_n") - F.col("_c")
+        value = ((k1 >= zeros).cast("double") + (k2 >= zeros).cast("double")) / 2
+    return j.select(by, "feature", value.alias("value"))
+
+
+def collapse_numeric(matrix: DataFrame, by: str, column: str, how: str = "mean") -> DataFrame:
+    """Mean or exact median of a numeric column per group, nulls ignored."""
+    if how == "mean":
+        g = matrix.groupBy(by).agg(F.avg(column).alias("value"))
+    else:
+        from somatica.operators.quantiles import group_quantiles
+
+        q = group_quantiles(matrix.select(by, F.col(column).cast("double").alias("_v")), [by], "_v", {"value": 0.5})
+        g = matrix.select(by).distinct().join(q.select(by, "value"), by, "left")
+    return g.select(by, F.lit(column).alias("feature"), F.col("value").cast("double").alias("value"))

@@ -42,10 +42,10 @@ def bed_from_text(lines: DataFrame, track: str, sub_track: str | None = None) ->
             F.lit(track).alias("track"),
             F.lit(sub_track).cast("string").alias("sub_track"),
             F.get(f, 0).alias("chromosome"),
-            F.try_cast(F.get(f, 1), "long").alias("start0"),
-            F.try_cast(F.get(f, 2), "long").alias("end0"),
+            F.get(f, 1).try_cast("long").alias("start0"),
+            F.get(f, 2).try_cast("long").alias("end0"),
             F.get(f, 3).alias("name"),
-            F.try_cast(F.get(f, 4), "double").alias("score"),
+            F.get(f, 4).try_cast("double").alias("score"),
         ).filter(F.col("start0").isNotNull() & F.col("end0").isNotNull())
     )
 

@@ -70,7 +70,7 @@ def parse_vcf_records(lines: DataFrame) -> DataFrame:
             "line_id",
             "file_name",
             F.get("_f", 0).alias("chrom"),
-            F.when(F.get("_f", 1).rlike(r"^[0-9]+$"), F.try_cast(F.get("_f", 1), "long")).alias("pos"),
+            F.when(F.get("_f", 1).rlike(r"^[0-9]+$"), F.get("_f", 1).try_cast("long")).alias("pos"),
             F.trim(F.get("_f", 2)).alias("id"),
             F.get("_f", 3).alias("ref"),
             F.get("_f", 4).alias("alt"),
@@ -209,7 +209,7 @@ def explode_consequences(variants: DataFrame, accepted: list[str] | None = None,
         F.when(~intergenic, nullif_empty(F.get("_f", 4))).alias("gene_id"),
         nullif_empty(F.get("_f", 7)).alias("transcript_biotype"),
         nullif_empty(F.get("_f", 10)).alias("protein_change"),
-        F.try_cast(nullif_empty(F.split(F.get("_f", 12), "/").getItem(0)), "long").alias("cds_position"),
+        (nullif_empty(F.split(F.get("_f", 12), "/").getItem(0))).try_cast("long").alias("cds_position"),
     )
     return out
 
