@@ -42,7 +42,7 @@ def select_cohort(ssm: DataFrame, ids: DataFrame | None = None, by: str = "donor
     ``ids`` (one column named ``by``) through a left-semi join."""
     rows = ssm.filter(F.col("is_simulated") == F.lit(simulated))
     if ids is not None:
-        rows = rows.join(ids.select(by).filter(F.col(by).isNotNull()), by, "left_semi")
+        rows = rows.join(ids.select(by).filter(F.col(by).isNotNull()), by, "left_semi").select(*ssm.columns)
     return rows
 
 
