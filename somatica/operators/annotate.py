@@ -59,28 +59,34 @@ def all_contexts() -> list[str]:
     return sorted(out)
 
 
-def annotate_context(ssm: DataFrame, tiles: DataFrame, tile: int, swap_flanks: bool = True) -> DataFrame:
-    """Trinucleotide context ``L[X>Y]R`` of each single-base substitution.
-
-    ``tiles`` must come from ``genome_tiles(..., tile, overlap>=2)`` so the
-    three bases around a mutation always sit in one tile.  References A and G
-    are folded onto the reverse complement; ``swap_flanks=False`` only
-    complements the flanks without swapping them.  Only the 96 valid classes
-    produce a row.
+def with_context(
+    ssm: DataFrame, tiles: DataFrame, tile: int, swap_flanks: bool = True, keep: list[str] | None = None
+) -> DataFrame:
+    """Store rows with a ``context`` column, null where there is none.
+
+    Every row takes part in one left join on (chromosome, tile), so callers
+    that need both the contexts and all rows (spectra, encoders) scan the
+    store once.  ``tiles`` must come from ``genome_tiles(..., tile,
+    overlap>=2)`` so the three bases around a mutation sit in one tile.
+    References A and G are folded onto the reverse complement;
+    ``swap_flanks=False`` only complements the flanks.  Only the 96 valid
+    classes count as a context.
     """
-    sbs = ssm.filter((F.col("mutation_type") == "SBS") & (F.col("start") >= 2)).select(
-        "ssm_id",
+    keep = keep or ["ssm_id"]
+    sbs = (F.col("mutation_type") == "SBS") & (F.col("start") >= 2)
+    rows = ssm.select(
+        *keep,
         "chromosome",
         "start",
-        F.upper(F.col("mutated_to_allele")).alias("y"),
-        (F.floor((F.col("start") - 2) / tile) * tile + 1).alias("tile_start"),
+        F.when(sbs, F.upper(F.col("mutated_to_allele"))).alias("_y"),
+        F.when(sbs, F.floor((F.col("start") - 2) / tile) * tile + 1).alias("tile_start"),
     )
-    t = tiles.select("chromosome", "tile_start", F.upper(F.col("sequence")).alias("seq"))
-    joined = sbs.join(t, ["chromosome", "tile_start"], "inner")
-    trio = F.substring(F.col("seq"), (F.col("start") - F.col("tile_start")).cast("int"), 3)
-    j = joined.select("ssm_id", "y", trio.alias("trio"))
-    left, x, right = (F.substring("trio", i, 1) for i in (1, 2, 3))
-    y = F.col("y")
+    t = tiles.select("chromosome", "tile_start", F.upper(F.col("sequence")).alias("_seq"))
+    joined = rows.join(t, ["chromosome", "tile_start"], "left")
+    trio = F.substring(F.col("_seq"), (F.col("start") - F.col("tile_start")).cast("int"), 3)
+    j = joined.select(*keep, "_y", trio.alias("_trio"))
+    left, x, right = (F.substring("_trio", i, 1) for i in (1, 2, 3))
+    y = F.col("_y")
 
     def comp(c: Column) -> Column:
         return F.translate(c, BASES, COMPLEMENT)
@@ -90,14 +96,21 @@ def annotate_context(ssm: DataFrame, tiles: DataFrame, tile: int, swap_flanks: b
         rev = F.concat(comp(right), F.lit("["), comp(x), F.lit(">"), comp(y), F.lit("]"), comp(left))
     else:
         rev = F.concat(comp(left), F.lit("["), comp(x), F.lit(">"), comp(y), F.lit("]"), comp(right))
-    ctx = F.when(x.isin("C", "T"), fwd).otherwise(rev)
     valid = (
-        (F.length("trio") == 3)
-        & F.col("trio").rlike("^[ACGT]{3}$")
+        (F.length("_trio") == 3)
+        & F.col("_trio").rlike("^[ACGT]{3}$")
         & y.rlike("^[ACGT]$")
         & (y != x)
     )
-    return j.filter(valid).select("ssm_id", ctx.alias("context"))
+    ctx = F.when(valid, F.when(x.isin("C", "T"), fwd).otherwise(rev))
+    return j.select(*keep, ctx.alias("context"))
+
+
+def annotate_context(ssm: DataFrame, tiles: DataFrame, tile: int, swap_flanks: bool = True) -> DataFrame:
+    """``(ssm_id, context)`` of each single-base substitution with a valid
+    trinucleotide context ``L[X>Y]R`` (X folded to C or T)."""
+    sbs = ssm.filter((F.col("mutation_type") == "SBS") & (F.col("start") >= 2))
+    return with_context(sbs, tiles, tile, swap_flanks).filter(F.col("context").isNotNull())
 
 
 # -------------------------------------------------------------- frequency --

@@ -67,13 +67,19 @@ def governing_marker(
         df = df.withColumn("_grp", F.lit(0))
         out = governing_marker(df, ["_grp"], order, is_marker, carry, block)
         return out.drop("_grp")
-    marks = df.filter(is_marker).select(*by, F.col(order).alias("_m"), *[F.col(c).alias(f"marker_{c}") for c in carry])
-    w = Window.partitionBy(*by).orderBy("_m")
-    last = df.groupBy(*by).agg(F.max(order).alias("_last"))
+    marks = df.filter(is_marker).select(
+        *by, F.col(order).alias("_m"), F.lit(False).alias("_end"), *[F.col(c).alias(f"marker_{c}") for c in carry]
+    )
+    # One end sentinel per group, just past its last row, closes the final span.
+    ends = df.groupBy(*by).agg((F.max(order) + 1).alias("_m")).select(
+        *by, "_m", F.lit(True).alias("_end"), *[F.lit(None).cast(t).alias(f"marker_{c}") for c, t in _types(df, carry)]
+    )
+    w = Window.partitionBy(*by).orderBy("_m", "_end")
     spans = (
-        marks.withColumn("_next", F.lead("_m").over(w))
-        .join(last, by, "inner")
-        .withColumn("_hi", F.coalesce(F.col("_next") - 1, F.col("_last")))
+        marks.unionByName(ends)
+        .withColumn("_next", F.lead("_m").over(w))
+        .filter(~F.col("_end"))
+        .withColumn("_hi", F.col("_next") - 1)
         .filter(F.col("_hi") > F.col("_m"))
         .withColumn(
             "_blk",
@@ -91,6 +97,11 @@ def governing_marker(
     return out.select(*keep, spans["_m"].alias("_marker_order"), *[spans[f"marker_{c}"] for c in carry])
 
 
+def _types(df: DataFrame, cols: list[str]) -> list[tuple[str, str]]:
+    kinds = dict(df.dtypes)
+    return [(c, kinds[c]) for c in cols]
+
+
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
     """Add consecutive ranks 1..n in the total order ``order``.
 

@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 from somatica.operators.annotate import all_contexts
 
 
-def donor_spectrum(ssm: DataFrame, contexts: DataFrame) -> DataFrame:
+def donor_spectrum(rows: DataFrame) -> DataFrame:
     """Each donor's 96-class spectrum: ``(donor_id, context, count, share)``.
 
-    ``share`` divides by all the donor's store rows, including rows without
-    a context.  Zero classes come from exploding the 96 class names on the
-    per-donor totals (a generator, not a join), then a left join to the
-    grouped counts.
+    ``rows`` holds every store row as ``(donor_id, context)`` with a null
+    context where there is none (``annotate.with_context``).  One grouped
+    count gives both the class counts and, summed per donor, the total that
+    divides them (rows without a context included).  Zero classes come from
+    exploding the 96 class names on the per-donor totals (a generator, not a
+    join), then a left join to the counts.
     """
-    rows = ssm.select("ssm_id", "donor_id")
-    totals = rows.groupBy("donor_id").agg(F.count(F.lit(1)).alias("_total"))
-    counts = (
-        rows.join(contexts, "ssm_id", "inner")
-        .groupBy("donor_id", "context")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counts = rows.groupBy("donor_id", "context").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy("donor_id").agg(F.sum("count").alias("_total"))
     grid = totals.select("donor_id", "_total", F.explode(F.array(*[F.lit(c) for c in all_contexts()])).alias("context"))
-    return grid.join(counts, ["donor_id", "context"], "left").select(
+    present = counts.filter(F.col("context").isNotNull())
+    return grid.join(present, ["donor_id", "context"], "left").select(
         "donor_id",
         "context",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

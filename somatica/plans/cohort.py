@@ -93,7 +93,7 @@ def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     ssm = inputs.vcf_store_rows(spark, tables_dir)
     src = Sources(spark, tables_dir)
-    context = inputs.contexts(spark, tables_dir, ssm)
+    context = ann.with_context(ssm, src.tiles(), inputs.CONTEXT_TILE).filter(F.col("context").isNotNull())
     impact = ann.annotate_from_table(ssm, src.consequences(), "impact")
     freq = ann.annotate_frequency(ssm)
     return (
@@ -137,7 +137,7 @@ def donor_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_context(spark, tables_dir):
     ssm = inputs.icgc_store_rows(spark, tables_dir)
-    return ssm.select("ssm_id").join(inputs.contexts(spark, tables_dir, ssm), "ssm_id", "left")
+    return ann.with_context(ssm, inputs.context_tiles(spark, tables_dir), inputs.CONTEXT_TILE)
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _spectrum(spark, tables_dir):
     ssm = inputs.icgc_store_rows(spark, tables_dir)
-    return donor_spectrum(ssm, inputs.contexts(spark, tables_dir, ssm))
+    return donor_spectrum(inputs.spectrum_rows(spark, tables_dir, ssm))
 
 
 def save_matrix(matrix: DataFrame, roles: dict[str, str], stages: dict[str, bool], path: str) -> None:

@@ -14,7 +14,7 @@ from somatica.sources.vcf import (
     records_to_variants,
     variants_to_store,
 )
-from somatica.operators.annotate import annotate_context
+from somatica.operators.annotate import annotate_context, with_context
 
 # Tiles for context lookups overlap by two bases so three neighbouring bases
 # always sit in one tile.
@@ -56,6 +56,11 @@ def contexts(spark: SparkSession, tables_dir: str, ssm: DataFrame) -> DataFrame:
     return annotate_context(ssm, context_tiles(spark, tables_dir), CONTEXT_TILE)
 
 
+def spectrum_rows(spark: SparkSession, tables_dir: str, ssm: DataFrame) -> DataFrame:
+    """``(donor_id, context)`` for every store row, context null where none."""
+    return with_context(ssm, context_tiles(spark, tables_dir), CONTEXT_TILE, keep=["donor_id"])
+
+
 def labelled_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(donor_id, label)`` for donors with a primary site."""
     return (

@@ -31,7 +31,7 @@ class Profiles:
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, labelled_only: bool = True):
         ssm = inputs.icgc_store_rows(spark, tables_dir)
-        spectrum = donor_spectrum(ssm, inputs.contexts(spark, tables_dir, ssm))
+        spectrum = donor_spectrum(inputs.spectrum_rows(spark, tables_dir, ssm))
         self.names = all_contexts()
         self.columns = [f"f{i}" for i in range(len(self.names))]
         self.to_name = dict(zip(self.columns, self.names))

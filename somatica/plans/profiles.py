@@ -17,4 +17,4 @@ def annotate_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 def donor_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each donor's 96-class spectrum as shares of the donor's mutations."""
     ssm = inputs.icgc_store_rows(spark, tables_dir)
-    return spectrum_of(ssm, inputs.contexts(spark, tables_dir, ssm))
+    return spectrum_of(inputs.spectrum_rows(spark, tables_dir, ssm))
