@@ -98,4 +98,4 @@ def assign_folds(labelled: DataFrame, k: int = 10, label: str = "label", key: st
     r = F.col("_n") - q * k
     big = r * (q + 1)
     fold = F.when(i < big, F.floor(i / (q + 1)) + 1).otherwise(r + F.floor((i - big) / q) + 1)
-    return j.withColumn("fold", fold.cast("int")).drop("_r", "_first", "_n")
+    return j.select(*labelled.columns, fold.cast("int").alias("fold"))

@@ -527,3 +527,258 @@ POPULATE_PATHWAYS = _with(GENES) + f"""
 SELECT DISTINCT l.kegg_pathway_id, coalesce(g.ensembl_id, 'NOID_NOGENE') AS ensembl_id,
        l.kegg_pathway_id IN {CANCER_IDS} AS is_cancer
 FROM links l LEFT JOIN linked_genes g USING (gene_entry)"""
+
+# ------------------------------------------------------ consequences --
+
+PROTEIN = """
+residues(code, letter) AS (VALUES ('Ala','A'),('Arg','R'),('Asn','N'),('Asp','D'),('Asx','B'),('Cys','C'),
+  ('Glu','E'),('Gln','Q'),('Glx','Z'),('Gly','G'),('His','H'),('Ile','I'),('Leu','L'),('Lys','K'),('Met','M'),
+  ('Phe','F'),('Pro','P'),('Ser','S'),('Thr','T'),('Trp','W'),('Tyr','Y'),('Val','V'),('*','*'),('?','?')),
+aa_classes(letter, cls) AS (VALUES ('G','Aliphatic'),('A','Aliphatic'),('V','Aliphatic'),('L','Aliphatic'),
+  ('M','Aliphatic'),('I','Aliphatic'),('S','Polar'),('T','Polar'),('C','Polar'),('P','Polar'),('N','Polar'),
+  ('Q','Polar'),('K','Positive'),('R','Positive'),('H','Positive'),('D','Negative'),('E','Negative'),
+  ('F','Aromatic'),('Y','Aromatic'),('W','Aromatic'),('*','Stop')),
+changes AS (
+  SELECT DISTINCT protein_change AS pc,
+         regexp_full_match(protein_change, 'p\\.([A-Za-z]+|\\*)([0-9]+)([A-Za-z]+|\\*|\\?)') AS ok
+  FROM entries WHERE protein_change IS NOT NULL
+),
+protein AS (
+  SELECT p.pc AS protein_change,
+    CASE WHEN ok THEN TRY_CAST(regexp_extract(pc, '^p\\.([A-Za-z]+|\\*)([0-9]+)([A-Za-z]+|\\*|\\?)$', 2) AS BIGINT) END AS aa_position,
+    f.letter AS aa_from_allele, t.letter AS aa_to_allele, fc.cls AS aa_from_class, tc.cls AS aa_to_class,
+    CASE WHEN fc.cls = tc.cls THEN 'Unchanged'
+         WHEN fc.cls IS NOT NULL AND tc.cls IS NOT NULL THEN fc.cls || ' => ' || tc.cls END AS aa_class_change
+  FROM changes p
+  LEFT JOIN residues f ON p.ok AND f.code = regexp_extract(pc, '^p\\.([A-Za-z]+|\\*)([0-9]+)([A-Za-z]+|\\*|\\?)$', 1)
+  LEFT JOIN residues t ON p.ok AND t.code = regexp_extract(pc, '^p\\.([A-Za-z]+|\\*)([0-9]+)([A-Za-z]+|\\*|\\?)$', 3)
+  LEFT JOIN aa_classes fc ON fc.letter = f.letter
+  LEFT JOIN aa_classes tc ON tc.letter = t.letter
+),
+cons AS (
+  SELECT DISTINCT e.mutation_id, e.impact, e.gene_id, e.gene_name, e.transcript_biotype, e.consequence_type,
+         e.cds_position, p.aa_position, p.aa_from_allele, p.aa_to_allele, p.aa_from_class, p.aa_to_class, p.aa_class_change
+  FROM entries e LEFT JOIN protein p USING (protein_change)
+)"""
+
+CONSEQUENCES = [VCF_RECORDS, ENTRIES.replace("{source}", "kept"), PROTEIN]
+
+POPULATE_CONSEQUENCES = _with(*CONSEQUENCES) + " SELECT * FROM cons"
+
+PROTEIN_CHANGE_CLASSES = (
+    _with(VCF_RECORDS, ENTRIES.replace("{source}", "variants3"), PROTEIN)
+    + " SELECT protein_change, aa_position, aa_from_allele, aa_to_allele, aa_from_class, aa_to_class, aa_class_change FROM protein"
+)
+
+
+def _from_consequences(column: str) -> str:
+    return _with(*CONSEQUENCES) + f"""
+SELECT DISTINCT s.ssm_id, c.{column} FROM vcf_ssm s JOIN cons c USING (mutation_id) WHERE c.{column} IS NOT NULL"""
+
+
+ANNOTATE_CONSEQUENCE_TYPE = _from_consequences("consequence_type")
+ANNOTATE_IMPACT = _from_consequences("impact")
+ANNOTATE_TRANSCRIPT_BIOTYPE = _from_consequences("transcript_biotype")
+ANNOTATE_AA_CLASS_CHANGE = _from_consequences("aa_class_change")
+
+PATHWAY_TABLES = GENES + f""",
+first_link AS (SELECT kegg_pathway_id, min(record_id) AS first_link FROM links GROUP BY 1),
+pw AS (SELECT regexp_replace(entry, '^path:', '') AS kegg_pathway_id, arg_min(body, record_id) AS body
+       FROM pathway_records WHERE kind = 'pathway' GROUP BY 1),
+pathway_names AS (
+  SELECT f.kegg_pathway_id,
+    CASE WHEN coalesce(regexp_matches(p.body, '(?m)^NAME'), false)
+         THEN regexp_replace(replace(ltrim(regexp_extract(p.body, '(?m)^NAME[ \\t]*([^\\n]*)', 1)), ' - Homo sapiens (human)', ''),
+                             '[^A-Za-z0-9 ]', '', 'g')
+         ELSE 'NOPATH' || f.first_link END AS pathway_name
+  FROM first_link f LEFT JOIN pw p USING (kegg_pathway_id)
+),
+gene_pathway AS (
+  SELECT DISTINCT l.kegg_pathway_id, coalesce(g.ensembl_id, 'NOID_NOGENE') AS ensembl_id,
+         l.kegg_pathway_id IN {CANCER_IDS} AS is_cancer
+  FROM links l LEFT JOIN linked_genes g USING (gene_entry)
+),
+bridge AS (
+  SELECT DISTINCT c.mutation_id, c.gene_id, gp.kegg_pathway_id, n.pathway_name
+  FROM cons c JOIN gene_pathway gp ON gp.ensembl_id = c.gene_id AND gp.is_cancer
+  LEFT JOIN pathway_names n ON n.kegg_pathway_id = gp.kegg_pathway_id
+  WHERE c.gene_id IS NOT NULL
+)"""
+
+LINK_CANCER_PATHWAYS = _with(*CONSEQUENCES, PATHWAY_TABLES) + " SELECT * FROM bridge"
+
+ANNOTATE_KEGG_PATHWAYS = _with(*CONSEQUENCES, PATHWAY_TABLES) + """
+SELECT DISTINCT s.ssm_id, b.pathway_name FROM vcf_ssm s JOIN bridge b USING (mutation_id) WHERE b.pathway_name IS NOT NULL"""
+
+ANNOTATE_CANCER_GENE = _with(*CONSEQUENCES, PATHWAY_TABLES) + """
+SELECT s.ssm_id, s.mutation_id IN (SELECT mutation_id FROM bridge) AS is_cancer_gene FROM vcf_ssm s"""
+
+COHORT_COUNTS = _with(*CONSEQUENCES) + """,
+per AS (SELECT donor_id, count(*) AS n FROM vcf_ssm WHERE NOT is_simulated GROUP BY donor_id)
+SELECT 'ssm_rows' AS metric, CAST(count(*) AS BIGINT) AS value FROM vcf_ssm
+UNION ALL SELECT 'consequence_rows', CAST(count(*) AS BIGINT) FROM cons
+UNION ALL SELECT 'donors', CAST(count(*) AS BIGINT) FROM per
+UNION ALL SELECT 'real_mutations', CAST(coalesce(sum(n), 0) AS BIGINT) FROM per
+UNION ALL SELECT 'mean_per_donor', CAST(CASE WHEN count(*) > 0 THEN floor(sum(n) / count(*)) ELSE 0 END AS BIGINT) FROM per
+UNION ALL SELECT 'max_per_donor', CAST(coalesce(max(n), 0) AS BIGINT) FROM per"""
+
+STANDARDIZE_BACKGROUND = f"""
+WITH b AS (
+  SELECT line_id, file_name, line_no, string_split(line, chr(9)) AS f
+  FROM vcf_lines WHERE starts_with(regexp_extract(file_name, '([^/]*)$', 1), 'background_')
+       AND NOT starts_with(line, '#') AND NOT regexp_full_match(line, '\\s*')
+), r AS (
+  SELECT line_id, file_name, line_no, regexp_replace(f[1], '^chr', '') AS chromosome, CAST(f[2] AS BIGINT) AS position,
+         f[4] AS ref, f[5] AS alt, f[8] AS info
+  FROM b WHERE len(f) >= 8 AND regexp_full_match(f[2], '[0-9]+')
+)
+SELECT line_id, chromosome, position, 'S' || substr(md5(file_name || ':' || line_no), 1, 12) AS id, ref, alt,
+       replace(info, 'CpG;', '') AS info, '.' AS filter, 'DOXXXXXX' AS donor_id, true AS is_simulated,
+       CASE WHEN length(alt) > length(ref) THEN 'INS' WHEN length(alt) < length(ref) THEN 'DEL'
+            WHEN length(ref) = 1 THEN 'SBS' ELSE 'MBS' END AS mutation_type
+FROM r WHERE chromosome IN {STANDARD}"""
+
+EFFECTS_TO_ICGC = _with(VCF_RECORDS) + f""",
+eff AS (
+  SELECT line_id, regexp_replace(chrom, '^chr', '') AS chromosome, pos, ref, alt,
+         substr(ref, 1, 1) = substr(alt, 1, 1) AND length(ref) <> length(alt) AS anchored,
+         regexp_extract(info, '(?:^|;)EFF=([^;]*)', 1) AS e
+  FROM records WHERE ends_with(regexp_extract(file_name, '([^/]*)$', 1), '.eff.vcf')
+),
+norm AS (
+  SELECT line_id, chromosome, CASE WHEN anchored THEN pos + 1 ELSE pos END AS position,
+         CASE WHEN anchored THEN CASE WHEN substr(ref, 2) = '' THEN '-' ELSE substr(ref, 2) END ELSE ref END AS ref,
+         CASE WHEN anchored THEN CASE WHEN substr(alt, 2) = '' THEN '-' ELSE substr(alt, 2) END ELSE alt END AS alt, e
+  FROM eff WHERE chromosome IN {STANDARD} AND e <> ''
+),
+entries AS (
+  SELECT line_id, chromosome, position, ref, alt, entry_no, string_split(e, ',')[entry_no] AS entry FROM (
+    SELECT *, unnest(range(1, len(string_split(e, ',')) + 1)) AS entry_no FROM norm)
+),
+f AS (SELECT *, string_split(regexp_extract(entry, '^[^(]*\\((.*?)\\)?$', 1), '|') AS x FROM entries)
+SELECT line_id, CAST(entry_no AS INTEGER) AS entry_no, chromosome, position, ref, alt,
+       nullif(regexp_extract(entry, '^([^(]*)', 1), '') AS effect,
+       nullif(regexp_replace(string_split(nullif(x[4], ''), '/')[1], '^p\\.', ''), '') AS aa_mutation,
+       coalesce(nullif(x[5], ''), '') || ref || '>' || alt AS cds_mutation,
+       nullif(x[6], '') AS gene, nullif(x[9], '') AS transcript
+FROM f"""
+
+# ------------------------------------------------------------ encoders --
+
+CONTEXT_OF_ALL = _with(STORE_FROM_EXPORT, GENOME, CONTEXTS) + """,
+all_rows AS (SELECT s.ssm_id, c.context FROM ssm s LEFT JOIN contexts c USING (ssm_id))"""
+
+ONE_HOT_ENCODE = CONTEXT_OF_ALL + """,
+vocab AS (SELECT DISTINCT lower(replace(context, ' ', '_')) AS v FROM all_rows WHERE context IS NOT NULL)
+SELECT a.ssm_id, 'context|' || v AS "column",
+       CAST(coalesce(lower(replace(a.context, ' ', '_')) = v, false) AS INTEGER) AS value
+FROM all_rows a CROSS JOIN vocab"""
+
+LABEL_ENCODE = CONTEXT_OF_ALL + """,
+vocab AS (SELECT context, CAST(row_number() OVER (ORDER BY context) - 1 AS INTEGER) AS i
+          FROM (SELECT DISTINCT context FROM all_rows WHERE context IS NOT NULL))
+SELECT a.ssm_id, CAST(coalesce(v.i, (SELECT count(*) FROM vocab)) AS INTEGER) AS context_index
+FROM all_rows a LEFT JOIN vocab v USING (context)"""
+
+BINARY_ENCODE = CONTEXT_OF_ALL + """,
+vocab AS (SELECT context, row_number() OVER (ORDER BY context) - 1 AS i
+          FROM (SELECT DISTINCT context FROM all_rows WHERE context IS NOT NULL)),
+n AS (SELECT count(*) AS k FROM vocab),
+bits AS (SELECT CAST(greatest(1, ceil(log2(k + 1))) AS INTEGER) AS b FROM n),
+idx AS (SELECT a.ssm_id, coalesce(v.i, (SELECT k FROM n)) AS i FROM all_rows a LEFT JOIN vocab v USING (context))
+SELECT ssm_id, 'context|bit' || CAST(j AS VARCHAR) AS "column",
+       CAST((i >> (b - 1 - j)) & 1 AS INTEGER) AS value
+FROM idx, bits, range(0, 64) r(j) WHERE j < b"""
+
+RARITY_ENCODE = CONTEXT_OF_ALL + """,
+counts AS (SELECT context, count(*) AS k FROM all_rows WHERE context IS NOT NULL GROUP BY 1)
+SELECT a.ssm_id, round(coalesce(c.k, 0) / (SELECT count(*) FROM all_rows), 6) AS context_rarity
+FROM all_rows a LEFT JOIN counts c USING (context)"""
+
+# ------------------------------------------------------------ tracks --
+
+GENOME_TILES = _with(GENOME) + """
+SELECT chromosome, CAST(k * 1000 + 1 AS BIGINT) AS tile_start, substr(seq, CAST(k * 1000 + 1 AS INTEGER), 1001) AS sequence
+FROM genome, range(0, 100000) r(k) WHERE k * 1000 < length(seq)"""
+
+EXPAND_WIG_INTERVALS = """
+WITH l AS (
+  SELECT file_name, line_no, trim(line) AS t FROM wig_lines
+), k AS (
+  SELECT *, regexp_matches(t, '^fixedStep(\\s|$)') AS fixed, regexp_matches(t, '^variableStep(\\s|$)') AS variable,
+         regexp_matches(t, '^(track(\\s|$)|#)') OR t = '' AS ignored
+  FROM l
+), h AS (
+  SELECT *, fixed OR variable AS header, NOT (fixed OR variable) AND NOT ignored AS is_value,
+         max(CASE WHEN fixed OR variable THEN line_no END) OVER (PARTITION BY file_name ORDER BY line_no) AS hno
+  FROM k
+), v AS (
+  SELECT h.file_name, h.line_no, h.t,
+         (SELECT count(*) FROM h h2 WHERE h2.file_name = h.file_name AND h2.is_value AND h2.line_no > h.hno AND h2.line_no < h.line_no) AS i,
+         hd.fixed AS hfixed, regexp_replace(regexp_extract(hd.t, 'chrom=(\\S+)', 1), '^chr', '') AS chromosome,
+         TRY_CAST(nullif(regexp_extract(hd.t, 'start=(\\d+)', 1), '') AS BIGINT) AS hstart,
+         TRY_CAST(nullif(regexp_extract(hd.t, 'step=(\\d+)', 1), '') AS BIGINT) AS step,
+         coalesce(TRY_CAST(nullif(regexp_extract(hd.t, 'span=(\\d+)', 1), '') AS BIGINT), 1) AS span
+  FROM h JOIN h hd ON hd.file_name = h.file_name AND hd.line_no = h.hno
+  WHERE h.is_value
+), s AS (
+  SELECT file_name, line_no, chromosome,
+         CASE WHEN hfixed THEN hstart - 1 + i * step ELSE TRY_CAST(regexp_split_to_array(t, '\\s+')[1] AS BIGINT) - 1 END AS start0,
+         span,
+         CASE WHEN hfixed THEN TRY_CAST(t AS DOUBLE) ELSE TRY_CAST(regexp_split_to_array(t, '\\s+')[2] AS DOUBLE) END AS score
+  FROM v
+)
+SELECT file_name, line_no, chromosome, start0, start0 + span AS end0, score FROM s
+WHERE start0 IS NOT NULL AND score IS NOT NULL"""
+
+ANNOTATE_WIG_SCORES = "WITH wig AS (" + EXPAND_WIG_INTERVALS + "), " + STORE_FROM_EXPORT + """
+SELECT s.ssm_id, max(w.score) AS wig_example
+FROM ssm s JOIN wig w ON w.chromosome = s.chromosome AND w.start0 < s."end" AND s.start - 1 < w.end0 AND w.end0 > w.start0
+GROUP BY s.ssm_id"""
+
+# ------------------------------------------------------------- cohort --
+
+ASSIGN_FOLDS = _with(STORE_FROM_EXPORT) + """,
+lab AS (
+  SELECT d.donor_id, x.primary_site AS label
+  FROM (SELECT DISTINCT donor_id FROM ssm) d JOIN donors x ON x.icgc_donor_id = d.donor_id
+  WHERE x.primary_site IS NOT NULL
+)
+SELECT donor_id, label, CAST(ntile(10) OVER (PARTITION BY label ORDER BY donor_id) AS INTEGER) AS fold FROM lab"""
+
+# ------------------------------------------------------------ profiles --
+
+MATRIX = [VCF_RECORDS, ENTRIES.replace("{source}", "kept"), PROTEIN, GENOME, """
+ssm AS (SELECT * FROM vcf_ssm)""", CONTEXTS, """
+matrix AS (
+  SELECT s.ssm_id, s.donor_id, c.context, i.impact, s.frequency
+  FROM (SELECT *, CAST(count(*) OVER (PARTITION BY mutation_id) AS INTEGER) AS frequency FROM vcf_ssm) s
+  LEFT JOIN contexts c USING (ssm_id)
+  LEFT JOIN (SELECT DISTINCT s2.ssm_id, c2.impact FROM vcf_ssm s2 JOIN cons c2 USING (mutation_id)
+             WHERE c2.impact IS NOT NULL) i USING (ssm_id)
+)"""]
+
+MUTATION_FEATURE_MATRIX = _with(*MATRIX) + " SELECT ssm_id, donor_id, context, impact, frequency FROM matrix"
+
+
+def _profile(how: str) -> str:
+    one_hot = {
+        "mean": "avg(CASE WHEN lower(replace({c}, ' ', '_')) = v THEN 1.0 ELSE 0.0 END)",
+        "median": "median(CASE WHEN lower(replace({c}, ' ', '_')) = v THEN 1.0 ELSE 0.0 END)",
+    }[how]
+    numeric = {"mean": "avg(frequency)", "median": "median(frequency)"}[how]
+    return _with(*MATRIX) + f""",
+vc AS (SELECT DISTINCT lower(replace(context, ' ', '_')) AS v FROM matrix WHERE context IS NOT NULL),
+vi AS (SELECT DISTINCT lower(replace(impact, ' ', '_')) AS v FROM matrix WHERE impact IS NOT NULL),
+p AS (
+  SELECT donor_id, 'context|' || v AS feature, {one_hot.format(c='context')} AS value FROM matrix, vc GROUP BY 1, 2
+  UNION ALL
+  SELECT donor_id, 'impact|' || v, {one_hot.format(c='impact')} FROM matrix, vi GROUP BY 1, 2
+  UNION ALL
+  SELECT donor_id, 'frequency', CAST({numeric} AS DOUBLE) FROM matrix GROUP BY 1
+)
+SELECT donor_id, feature, round(value, 6) AS value FROM p"""
+
+
+DONOR_FEATURE_PROFILES = _profile("mean")
+DONOR_FEATURE_MEDIANS = _profile("median")
