@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 
 def shortest_decimal(x: Column, missing: str | None = None) -> Column:
-    """A double as short plain decimal text: 25.08 -> '25.08', 25.0 -> '25'.
-
-    Java's shortest round-trip text is used unless it is in scientific
-    notation, in which case a fixed-point rendering with trailing zeros
-    removed takes its place.
-    """
+    """A double as its shortest round-trip decimal text (25.08 -> '25.08',
+    89.0 -> '89.0'); values Java would print in scientific notation are
+    written in fixed point instead, trailing zeros removed."""
     s = x.cast("string")
     fixed = F.regexp_replace(
-        F.regexp_replace(F.format_string("%.17f", x), "0+$", ""), r"\.$", ""
+        F.regexp_replace(F.format_string("%.17f", x), "0+$", ""), r"\.$", ".0"
     )
-    out = F.when(s.contains("E"), fixed).otherwise(F.regexp_replace(s, r"\.0$", ""))
+    out = F.when(s.contains("E"), fixed).otherwise(s)
     return out if missing is None else F.coalesce(out, F.lit(missing))
 
 

@@ -782,3 +782,98 @@ SELECT donor_id, feature, round(value, 6) AS value FROM p"""
 
 DONOR_FEATURE_PROFILES = _profile("mean")
 DONOR_FEATURE_MEDIANS = _profile("median")
+
+# ---------------------------------------------------- export text forms --
+
+READ_ICGC_MUTATIONS = """
+SELECT icgc_mutation_id AS mutation_id, icgc_donor_id AS donor_id, chromosome, chromosome_start AS start,
+       chromosome_end AS "end", assembly_version AS assembly, mutation_type, reference_genome_allele,
+       mutated_from_allele, mutated_to_allele, coalesce(CAST(quality_score AS VARCHAR), '.') AS quality
+FROM somatic_mutations"""
+
+ICGC_TO_VCF_TEXT = _with(STORE_FROM_EXPORT) + f""",
+quality AS (
+  SELECT icgc_donor_id AS donor_id, icgc_mutation_id AS mutation_id,
+         arg_max(quality_score, (data_release, quality_score)) AS q
+  FROM somatic_mutations
+  WHERE quality_score IS NOT NULL AND regexp_replace(chromosome, '^chr', '') IN {STANDARD}
+  GROUP BY 1, 2
+),
+rec AS (
+  SELECT v.*, q.q FROM export_first v LEFT JOIN quality q USING (donor_id, mutation_id)
+),
+body AS (
+  SELECT row_number() OVER (ORDER BY {CHROM_RANK}, position, mutation_id, donor_id) + 2 AS line_no,
+         chromosome || chr(9) || CAST(position AS VARCHAR) || chr(9) || mutation_id || chr(9) || ref || chr(9) || alt
+         || chr(9) || coalesce(CAST(q AS VARCHAR), '.') || chr(9) || '.' || chr(9) || '.' || chr(9)
+         || 'DONOR_ID=' || donor_id || ';TYPE=' || t || ';REF_ALLELE=' || ref || ';' AS line
+  FROM rec
+)
+SELECT CAST(1 AS BIGINT) AS line_no, '##fileformat=VCFv4.0' AS line
+UNION ALL SELECT 2, '#CHROM' || chr(9) || 'POS' || chr(9) || 'ID' || chr(9) || 'REF' || chr(9) || 'ALT' || chr(9)
+                 || 'QUAL' || chr(9) || 'FILTER' || chr(9) || 'INFO' || chr(9) || 'FORMAT'
+UNION ALL SELECT line_no, line FROM body"""
+
+# ------------------------------------------------- numeric feature matrix --
+
+NUMERIC_MATRIX = [STORE_FROM_EXPORT, STAGED_SCORES, INTERVALS, _hits("dnase"), """
+num AS (
+  SELECT s.ssm_id, a.cadd, d.dnase, c.copy_number, f.funseq2 FROM ssm s
+  LEFT JOIN (SELECT s.ssm_id, max(t.phred) AS cadd FROM ssm s JOIN staged t ON t.track = 'cadd'
+             AND t.chromosome = s.chromosome AND t.position = s.start AND upper(t.ref) = upper(s.mutated_from_allele)
+             AND upper(t.alt) = upper(s.mutated_to_allele) GROUP BY 1) a USING (ssm_id)
+  LEFT JOIN (SELECT ssm_id, CAST(round(max(score)) AS INTEGER) AS dnase FROM hits WHERE score IS NOT NULL GROUP BY 1) d
+       USING (ssm_id)
+  LEFT JOIN (SELECT s.ssm_id, round(avg(g.segment_mean), 6) AS copy_number FROM ssm s JOIN cnv_segments g
+             ON g.icgc_donor_id = s.donor_id AND regexp_replace(g.chromosome, '^chr', '') = s.chromosome
+             AND g.chromosome_start - 1 < s."end" AND s.start - 1 < g.chromosome_end
+             AND g.chromosome_end > g.chromosome_start - 1
+             WHERE g.segment_mean IS NOT NULL AND g.segment_mean <> 0 GROUP BY 1) c USING (ssm_id)
+  LEFT JOIN (SELECT s.ssm_id, t.score AS funseq2 FROM ssm s JOIN staged t ON t.track = 'funseq2'
+             AND t.chromosome = s.chromosome AND t.position = s.start AND upper(t.ref) = upper(s.mutated_from_allele)) f
+       USING (ssm_id)
+),
+long AS (
+  SELECT ssm_id, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM (
+    SELECT ssm_id, CAST(cadd AS DOUBLE) AS cadd, CAST(dnase AS DOUBLE) AS dnase,
+           CAST(copy_number AS DOUBLE) AS copy_number, CAST(funseq2 AS DOUBLE) AS funseq2 FROM num)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (cadd, dnase, copy_number, funseq2))
+),
+fills AS (SELECT feature, coalesce(median(value), 0.0) AS fill FROM long GROUP BY feature),
+imputed AS (SELECT l.ssm_id, l.feature, coalesce(l.value, f.fill) AS value FROM long l JOIN fills f USING (feature))"""]
+
+IMPUTE_FEATURES = _with(*NUMERIC_MATRIX) + " SELECT ssm_id, feature, round(value, 6) AS value FROM imputed"
+
+SCALE_FEATURES = _with(*NUMERIC_MATRIX) + """,
+stats AS (SELECT feature, avg(value) AS m, stddev_pop(value) AS sd, min(value) = max(value) AS k FROM imputed GROUP BY 1)
+SELECT i.ssm_id, i.feature, round(CASE WHEN k OR sd = 0 THEN 0.0 ELSE (i.value - m) / sd END, 6) AS value
+FROM imputed i JOIN stats USING (feature)"""
+
+REANNOTATE_FEATURE_UPSERT = f"""
+WITH lines AS (
+  SELECT icgc_donor_id AS donor_id, icgc_mutation_id AS mutation_id, data_release, quality_score AS quality,
+         CAST(('0x' || substr(md5('0:' || icgc_donor_id || ':' || icgc_mutation_id), 1, 15)) AS BIGINT) AS ssm_id
+  FROM somatic_mutations WHERE regexp_replace(chromosome, '^chr', '') IN {STANDARD}
+),
+early AS (
+  SELECT ssm_id, CAST(count(*) OVER (PARTITION BY mutation_id) AS INTEGER) AS frequency
+  FROM (SELECT DISTINCT ssm_id, mutation_id FROM lines WHERE data_release < TIMESTAMP '2018-01-01')
+),
+updates AS (
+  SELECT ssm_id, quality FROM (
+    SELECT ssm_id, quality, row_number() OVER (PARTITION BY ssm_id
+           ORDER BY data_release DESC, quality IS NOT NULL DESC, quality DESC) AS rn FROM lines) WHERE rn = 1
+)
+SELECT coalesce(e.ssm_id, u.ssm_id) AS ssm_id, e.frequency, u.quality
+FROM early e FULL OUTER JOIN updates u ON u.ssm_id = e.ssm_id"""
+
+FEATURE_DISTANCES = "WITH sp AS (" + DONOR_SPECTRUM + """),
+st AS (SELECT context, avg(share) AS m, stddev_pop(share) AS sd, min(share) = max(share) AS k FROM sp GROUP BY 1),
+z AS (SELECT sp.donor_id, sp.context AS feature,
+             CASE WHEN k OR sd = 0 THEN 0.0 ELSE (share - m) / sd END AS z FROM sp JOIN st USING (context))
+SELECT a.feature AS feature_a, b.feature AS feature_b, round(sqrt(sum((a.z - b.z) * (a.z - b.z))), 6) AS distance
+FROM z a JOIN z b ON a.donor_id = b.donor_id AND a.feature < b.feature
+GROUP BY 1, 2"""
+
+SAVE_AND_RELOAD_PROFILES = "WITH sp AS (" + DONOR_SPECTRUM + """)
+SELECT donor_id, context, share, 'feature' AS role FROM sp"""
