@@ -46,25 +46,25 @@ def select_cohort(ssm: DataFrame, ids: DataFrame | None = None, by: str = "donor
     return rows
 
 
+TOP_K_LIMIT = 100_000
+
+
 def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, uniformly, repeatable by seed.
 
-    Rows are ranked by MD5(seed, key); Spark keeps the best ``n`` of each
-    partition and merges them (a top-k, not a global sort).  For large ``n``
-    a hash pre-filter with a safety margin trims the candidates first and
-    falls back to the full top-k if the margin was not enough.
+    Rows are ranked by MD5(seed, key).  A small ``n`` is a top-k: Spark keeps
+    the best ``n`` rows of each partition and merges them.  A large ``n``
+    ranks all rows with the distributed global ranking (range-partitioned
+    sort, per-partition offsets) and keeps ranks up to ``n``, so no task ever
+    holds the whole sample.
     """
     if n <= 0:
         return df.limit(0)
-    ranked = df.withColumn("_h", shuffle_key(seed, F.col(key)))
-    if n > 100_000:
-        total = df.count()
-        if total > 2 * n:
-            p = min(1.0, (n + 10 * (n**0.5) + 100) / total)
-            pre = ranked.filter(uniform(f"{seed}:pre", F.col(key)) < p)
-            if pre.count() >= n:
-                ranked = pre
-    return ranked.orderBy("_h", key).limit(n).drop("_h")
+    hashed = df.withColumn("_h", shuffle_key(seed, F.col(key)))
+    if n <= TOP_K_LIMIT:
+        return hashed.orderBy("_h", key).limit(n).drop("_h")
+    ranked = number_rows(hashed, [F.col("_h"), F.col(key)], "_rank")
+    return ranked.filter(F.col("_rank") <= n).drop("_h", "_rank")
 
 
 def thin_rows(df: DataFrame, probability: float, seed: int, key: str) -> DataFrame:
