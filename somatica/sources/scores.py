@@ -69,3 +69,24 @@ def write_staged_tracks(staged: DataFrame, path: str) -> None:
         .partitionBy("track")
         .parquet(path)
     )
+
+
+def read_score_track(spark, path: str, columns: dict[str, int], sep: str = "\t") -> DataFrame:
+    """Read a (possibly compressed) genome-wide score file as typed columns.
+
+    ``columns`` maps output names to 0-based field numbers, e.g.
+    ``{"chromosome": 0, "position": 1, "ref": 2, "alt": 3, "score": 4}``.
+    Comment lines ('#') are skipped; numbers that do not parse become null.
+    Gzip files do not split, so large tracks should be staged once with
+    ``stage_score_tracks`` and read from Parquet afterwards.
+    """
+    raw = spark.read.csv(path, sep=sep, comment="#", header=False)
+    numeric = {"position": "long", "start0": "long", "end0": "long", "score": "double", "phred": "double"}
+    cols = []
+    for name, i in columns.items():
+        c = F.col(raw.columns[i])
+        cols.append((c.try_cast(numeric[name]) if name in numeric else c).alias(name))
+    out = raw.select(*cols)
+    if "chromosome" in columns:
+        out = out.withColumn("chromosome", strip_chr(F.col("chromosome")))
+    return out

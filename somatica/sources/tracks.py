@@ -62,3 +62,20 @@ def read_copy_number_segments(cnv_segments: DataFrame) -> DataFrame:
         F.col("chromosome_end").cast("long").alias("end0"),
         F.col("segment_mean").cast("double").alias("segment_mean"),
     )
+
+
+def read_copy_number_file(spark, path: str, sep: str = "\t") -> DataFrame:
+    """Copy-number segments from an export text file with a header line:
+    donor (field 1), segment mean (10), chromosome (12), start (13), end
+    (14); null and zero means are dropped."""
+    raw = spark.read.csv(path, sep=sep, header=True)
+    c = raw.columns
+    return read_copy_number_segments(
+        raw.select(
+            F.col(c[0]).alias("icgc_donor_id"),
+            F.col(c[9]).try_cast("double").alias("segment_mean"),
+            F.col(c[11]).alias("chromosome"),
+            F.col(c[12]).try_cast("long").alias("chromosome_start"),
+            F.col(c[13]).try_cast("long").alias("chromosome_end"),
+        )
+    )

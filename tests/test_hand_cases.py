@@ -151,3 +151,28 @@ def test_roc_and_pr_example(spark):
     )
     assert roc_curve(scores).first().auc == 0.875
     assert pr_curve(scores).first().average_precision == 0.833333
+
+
+def test_matrix_assembly_modes(spark):
+    from somatica.operators.matrix import assemble_matrix, attach_metadata, select_columns
+
+    ssm = spark.createDataFrame([(1, "D1"), (2, "D2")], "ssm_id long, donor_id string")
+    impact = spark.createDataFrame([(1, "HIGH"), (1, "LOW")], "ssm_id long, impact string")
+    assert assemble_matrix(ssm, {"impact": impact}).count() == 3
+    arr = {r.ssm_id: r.impact for r in assemble_matrix(ssm, {"impact": impact}, multi="array").collect()}
+    assert arr == {1: ["HIGH", "LOW"], 2: None}
+    meta = spark.createDataFrame([("D1", "Liver"), ("D2", "Lung")], "donor_id string, site string")
+    labelled = attach_metadata(ssm, meta)
+    m, feats = select_columns(labelled, ["ssm_id", "donor_id"], label="label")
+    assert feats == [] and m.columns == ["ssm_id", "donor_id", "label"]
+
+
+def test_score_track_text_reader(spark, scratch):
+    from somatica.sources.scores import read_score_track
+
+    path = f"{scratch}/scores.tsv"
+    with open(path, "w") as fh:
+        fh.write("#chrom\tpos\tref\talt\traw\n")
+        fh.write("chr1\t10\tA\tG\t0.5\n1\t11\tC\tT\tnot-a-number\n")
+    rows = read_score_track(spark, path, {"chromosome": 0, "position": 1, "ref": 2, "alt": 3, "score": 4}).collect()
+    assert [(r.chromosome, r.position, r.score) for r in rows] == [("1", 10, 0.5), ("1", 11, None)]
