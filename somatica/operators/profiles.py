@@ -30,12 +30,6 @@ def donor_spectrum(rows: DataFrame) -> DataFrame:
     )
 
 
-def long_to_wide(long: DataFrame, row: str, column: str, value: str, columns: list[str]) -> DataFrame:
-    """Pivot a long table to one column per name in ``columns`` (known up
-    front, so Spark needs no extra pass to find them)."""
-    return long.groupBy(row).pivot(column, columns).agg(F.first(value))
-
-
 def collapse_one_hot(matrix: DataFrame, by: str, column: str, how: str = "mean") -> DataFrame:
     """Mean or median per group of the one-hot columns of ``column``, long
     ``(by, feature, value)``, computed from category counts without
