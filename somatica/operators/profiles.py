@@ -12,18 +12,24 @@ def donor_spectrum(rows: DataFrame) -> DataFrame:
     """Each donor's 96-class spectrum: ``(donor_id, context, count, share)``.
 
     ``rows`` holds every store row as ``(donor_id, context)`` with a null
-    context where there is none (``annotate.with_context``).  One grouped
-    count gives both the class counts and, summed per donor, the total that
-    divides them (rows without a context included).  Zero classes come from
-    exploding the 96 class names on the per-donor totals (a generator, not a
-    join), then a left join to the counts.
+    context where there is none (``annotate.with_context``)."""
+    return group_spectrum(rows, "donor_id")
+
+
+def group_spectrum(rows: DataFrame, by: str) -> DataFrame:
+    """The pooled 96-class spectrum of every group of store rows.
+
+    One grouped count gives both the class counts and, summed per group, the
+    total that divides them (rows without a context included).  Zero
+    classes come from exploding the 96 class names on the per-group totals
+    (a generator, not a join), then a left join to the counts.
     """
-    counts = rows.groupBy("donor_id", "context").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.groupBy("donor_id").agg(F.sum("count").alias("_total"))
-    grid = totals.select("donor_id", "_total", F.explode(F.array(*[F.lit(c) for c in all_contexts()])).alias("context"))
+    counts = rows.groupBy(by, "context").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy(by).agg(F.sum("count").alias("_total"))
+    grid = totals.select(by, "_total", F.explode(F.array(*[F.lit(c) for c in all_contexts()])).alias("context"))
     present = counts.filter(F.col("context").isNotNull())
-    return grid.join(present, ["donor_id", "context"], "left").select(
-        "donor_id",
+    return grid.join(present, [by, "context"], "left").select(
+        by,
         "context",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         F.round(F.coalesce(F.col("count"), F.lit(0)) / F.col("_total"), 6).alias("share"),

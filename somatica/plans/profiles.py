@@ -18,3 +18,17 @@ def donor_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each donor's 96-class spectrum as shares of the donor's mutations."""
     ssm = inputs.icgc_store_rows(spark, tables_dir)
     return spectrum_of(inputs.spectrum_rows(spark, tables_dir, ssm))
+
+
+def site_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pooled 96-class spectrum of each primary site: every mutation of
+    the site's labelled donors counts once, so hypermutated donors weigh in
+    proportion to their mutations (the site-level view of the spectrum)."""
+    from pyspark.sql import functions as F
+
+    from somatica.operators.profiles import group_spectrum
+
+    ssm = inputs.icgc_store_rows(spark, tables_dir)
+    labels = inputs.labelled_donors(spark, tables_dir).select("donor_id", F.col("label").alias("primary_site"))
+    rows = inputs.spectrum_rows(spark, tables_dir, ssm).join(labels, "donor_id", "inner")
+    return group_spectrum(rows.select("primary_site", "context"), "primary_site")

@@ -877,3 +877,13 @@ GROUP BY 1, 2"""
 
 SAVE_AND_RELOAD_PROFILES = "WITH sp AS (" + DONOR_SPECTRUM + """)
 SELECT donor_id, context, share, 'feature' AS role FROM sp"""
+
+SITE_SPECTRUM = _with(STORE_FROM_EXPORT, GENOME, CONTEXTS, ALL_CONTEXTS) + """,
+labelled AS (
+  SELECT s.ssm_id, d.primary_site FROM ssm s JOIN donors d ON d.icgc_donor_id = s.donor_id
+  WHERE d.primary_site IS NOT NULL
+),
+totals AS (SELECT primary_site, count(*) AS n FROM labelled GROUP BY 1),
+counts AS (SELECT l.primary_site, c.context, count(*) AS k FROM labelled l JOIN contexts c USING (ssm_id) GROUP BY 1, 2)
+SELECT t.primary_site, cl.context, CAST(coalesce(k, 0) AS BIGINT) AS count, round(coalesce(k, 0) / t.n, 6) AS share
+FROM totals t CROSS JOIN classes cl LEFT JOIN counts c ON c.primary_site = t.primary_site AND c.context = cl.context"""
