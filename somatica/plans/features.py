@@ -98,11 +98,12 @@ def _context(ssm, spec, src):
     return ann.annotate_context(ssm, src.tiles(), inputs.CONTEXT_TILE).withColumnRenamed("context", spec.name)
 
 
+ALLELE_COLUMNS = {("cadd", "phred"): "cadd", ("cadd", "score"): "cadd_raw", ("dann", "score"): "dann"}
+
+
 def _allele(ssm, spec, src):
-    column = spec.options.get("column", "score")
-    t = src.staged().filter(F.col("track") == spec.source)
-    scores = ann.annotate_allele_scores(ssm, t.withColumn("track", F.lit("cadd")))
-    pick = "cadd" if column == "phred" else "cadd_raw"
+    pick = ALLELE_COLUMNS[(spec.source, spec.options.get("column", "score"))]
+    scores = ann.annotate_allele_scores(ssm, src.staged())
     return scores.select("ssm_id", F.col(pick).alias(spec.name)).filter(F.col(spec.name).isNotNull())
 
 

@@ -16,7 +16,6 @@ from somatica.sources.scores import stage_score_tracks as stage, with_stored_ord
 from somatica.sources.tracks import read_bed_intervals as bed_of
 from somatica.sources.tracks import read_copy_number_segments as segments_of
 from somatica.sources.wig import expand_wig_intervals as wig_of
-from somatica.sources.store import write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
