@@ -81,3 +81,32 @@ def transform_values(
     if accepted is not None:
         out = out.filter(F.col("value").isin(accepted))
     return out
+
+
+def read_vcf(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """VCF records of text files: numbered lines parsed into the nine
+    positional fields (see ``sources.vcf.parse_vcf_records``)."""
+    from somatica.sources.vcf import parse_vcf_records
+
+    return parse_vcf_records(with_line_ids(read_text_lines(spark, paths)))
+
+
+def read_wig(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Wiggle files expanded to scored half-open intervals."""
+    from somatica.sources.wig import expand_wig_intervals
+
+    return expand_wig_intervals(read_text_lines(spark, paths))
+
+
+def read_genome(spark: SparkSession, path: str, tile: int = 1000, overlap: int = 1) -> DataFrame:
+    """A FASTA genome file as position-addressable tiles."""
+    from somatica.sources.genome import genome_tiles
+
+    return genome_tiles(read_text_lines(spark, path).select("line_no", "line"), tile, overlap)
+
+
+def read_bed(spark: SparkSession, paths: str | list[str], track: str, sub_track: str | None = None) -> DataFrame:
+    """BED files as typed intervals of one track."""
+    from somatica.sources.tracks import bed_from_text
+
+    return bed_from_text(spark.read.text(paths), track, sub_track)
