@@ -74,15 +74,16 @@ def with_context(
     """
     keep = keep or ["ssm_id"]
     sbs = (F.col("mutation_type") == "SBS") & (F.col("start") >= 2)
-    # Rows that cannot have a context skip the join: a null join key would
-    # send all of them to one reducer of a sort-merge join.
-    others = ssm.filter(~sbs | sbs.isNull()).select(*keep, F.lit(None).cast("string").alias("context"))
-    rows = ssm.filter(sbs).select(
+    # Rows that cannot have a context get a negative tile key that matches
+    # no tile; hashing spreads them over many reducers (a shared null key
+    # would send them all to one), and the store is still scanned once.
+    miss = -1 - F.pmod(F.xxhash64("chromosome", "start", *keep), F.lit(1 << 16))
+    rows = ssm.select(
         *keep,
         "chromosome",
         "start",
-        F.upper(F.col("mutated_to_allele")).alias("_y"),
-        (F.floor((F.col("start") - 2) / tile) * tile + 1).alias("tile_start"),
+        F.when(sbs, F.upper(F.col("mutated_to_allele"))).alias("_y"),
+        F.when(sbs, F.floor((F.col("start") - 2) / tile) * tile + 1).otherwise(miss).alias("tile_start"),
     )
     t = tiles.select("chromosome", "tile_start", F.upper(F.col("sequence")).alias("_seq"))
     joined = rows.join(t, ["chromosome", "tile_start"], "left")
@@ -106,7 +107,7 @@ def with_context(
         & (y != x)
     )
     ctx = F.when(valid, F.when(x.isin("C", "T"), fwd).otherwise(rev))
-    return j.select(*keep, ctx.alias("context")).unionByName(others)
+    return j.select(*keep, ctx.alias("context"))
 
 
 def annotate_context(ssm: DataFrame, tiles: DataFrame, tile: int, swap_flanks: bool = True) -> DataFrame:
