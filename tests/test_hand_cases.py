@@ -41,6 +41,7 @@ def test_mutation_class_rules(spark):
 
 
 def _vcf(spark, lines):
+    # The variant lines in these cases are made up for the tests.
     rows = [(i + 1, "calls.vcf", i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
 
@@ -71,6 +72,7 @@ def test_tags_defaults(spark):
 
 
 def test_export_anchored_indels(spark):
+    # Made-up export rows: one deletion and a repeated insertion.
     cols = ("icgc_mutation_id string, icgc_donor_id string, chromosome string, chromosome_start long, "
             "mutation_type string, mutated_from_allele string, mutated_to_allele string")
     df = spark.createDataFrame(

@@ -1,4 +1,7 @@
-"""Readers over real text files written to a fresh folder."""
+"""Readers over real text files written to a fresh folder.
+
+Every file written here (variant calls, signal, genome, intervals) is made
+up for the tests."""
 
 import os
 
