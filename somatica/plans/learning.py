@@ -160,37 +160,19 @@ def one_vs_rest_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 SVM_GRID = [("linear", 1.0), ("linear", 10.0), ("rbf", 1.0), ("rbf", 10.0)]
 
 
-def grid_search(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 10) -> DataFrame:
+def grid_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Cross-validated accuracy of the SVM over kernel x C, ranked.
 
-    Every (grid point, fold) fit is independent, so all of them are
-    submitted to one pool of threads and Spark interleaves their jobs.
     Grid points are compared by the arg-max of their one-vs-rest margins
     (calibration does not change which points are good, and skipping it
-    saves three fits per class and fold)."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    saves three fits per class and fold).  ``models.forest_grid()`` is the
+    forest preset for the same search."""
     p = Profiles(spark, tables_dir, new_run_folder(spark, "grid_search"))
     folds = assign_folds(p.wide.select("donor_id", "label"), k)
-    data = p.wide.join(folds.select("donor_id", "fold"), "donor_id").cache()
-    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-
-    def run(job):
-        (kernel, c), f = job
-        train, test = data.filter(F.col("fold") != f), data.filter(F.col("fold") == f)
-        model = ml.fit_model(train, p.columns, learner="svm", kernel=kernel, C=c, calibrate=False)
-        return (kernel, c), ml.accuracy(model.scores(test), test)
-
-    jobs = [(point, f) for point in SVM_GRID for f in fold_ids]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    data.unpersist()
-    rows = []
-    for order, point in enumerate(SVM_GRID):
-        accs = [a for q, a in results if q == point]
-        rows.append((point[0], point[1], sum(accs) / len(accs), order))
-    rows.sort(key=lambda r: (-r[2], r[3]))
-    out = [(kern, c, a, i + 1) for i, (kern, c, a, _) in enumerate(rows)]
+    grid = [{"kernel": kernel, "C": c} for kernel, c in SVM_GRID]
+    scores = ml.grid_search(p.wide, p.columns, folds, grid, {"learner": "svm", "calibrate": False})
+    ranked = sorted(scores, key=lambda s: (-s[1], s[0]))
+    out = [(SVM_GRID[i][0], SVM_GRID[i][1], acc, rank + 1) for rank, (i, acc) in enumerate(ranked)]
     return spark.createDataFrame(out, "kernel string, C double, mean_accuracy double, rank int")
 
 
