@@ -178,3 +178,15 @@ def test_score_track_text_reader(spark, scratch):
         fh.write("chr1\t10\tA\tG\t0.5\n1\t11\tC\tT\tnot-a-number\n")
     rows = read_score_track(spark, path, {"chromosome": 0, "position": 1, "ref": 2, "alt": 3, "score": 4}).collect()
     assert [(r.chromosome, r.position, r.score) for r in rows] == [("1", 10, 0.5), ("1", 11, None)]
+
+
+def test_fold_normalizers_equal_separate_fits(spark):
+    from somatica.operators.normalize import fit_fold_normalizers
+
+    rows = [(i % 3, float(i), None if i % 4 == 0 else float(i * i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "fold int, a double, b double")
+    batched = fit_fold_normalizers(df, ["a", "b"], "fold", [0, 1, 2])
+    for f in (0, 1, 2):
+        single = fit_normalizer(df.filter(F.col("fold") != f), ["a", "b"])
+        assert batched[f].fill == single.fill
+        assert all(abs(batched[f].sd[c] - single.sd[c]) < 1e-9 for c in ("a", "b"))
