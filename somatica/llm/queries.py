@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import tokens
-from somatica.session import read_table
+from somatica.llm import packing, token_counts, tokens
+from somatica.session import new_run_folder, read_table
 
 
 def vocabulary_file(name: str) -> str:
@@ -30,3 +30,30 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.with_decoded_text(digests, vocabulary, text="decoded").select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit``.
+
+    The counts go to a new cache, so the result owes nothing to earlier runs.
+    """
+    vocabulary = tokens.load_vocabulary(vocabulary_file("word_bpe_49k.json"))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(documents, vocabulary, new_run_folder(spark, "token_counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2048 tokens."""
+    vocabulary = tokens.load_vocabulary(vocabulary_file("byte_bpe_50k.json"))
+    capacity = packing.Capacity()
+    encoded = tokens.with_token_ids(documents.select("doc_id", "text"), vocabulary)
+    pieces = packing.cut_pieces(encoded, capacity)
+    return packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))

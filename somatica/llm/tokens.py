@@ -55,6 +55,7 @@ class Vocabulary:
     words: str
     special: tuple[str, ...]
     unsafe: str
+    drops_space: bool
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -64,8 +65,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     parsed = json.loads(definition)
     special = tuple(token["content"] for token in parsed["added_tokens"])
     if parsed.get("normalizer") is None:
-        return Vocabulary(definition, BYTE_LEVEL_WORDS, special, r"\p{Cn}")
-    return Vocabulary(definition, WORD_END_WORDS, special, r"[\p{Cn}\p{M}İ]")
+        return Vocabulary(definition, BYTE_LEVEL_WORDS, special, r"\p{Cn}", drops_space=False)
+    return Vocabulary(definition, WORD_END_WORDS, special, r"[\p{Cn}\p{M}İ]", drops_space=True)
 
 
 def stays_whole(text: Column, vocabulary: Vocabulary) -> Column:
