@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import packing, token_counts, tokens
+from somatica.llm import language, packing, token_counts, tokens, toxicity
 from somatica.session import new_run_folder, read_table
 
 
@@ -57,3 +57,42 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: one in five, by its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def learned_languages(spark: SparkSession, tables_dir: str) -> language.LanguageFilter:
+    """The language filter of the training documents."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return language.learn_languages(documents.filter(~held_out(F.col("doc_id"))))
+
+
+def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, predicted from its text alone."""
+    documents = read_table(spark, tables_dir, "documents")
+    rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    return language.with_language(rows, learned_languages(spark, tables_dir))
+
+
+def learned_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the training documents' labels.
+
+    At most ``sample_rows`` labels are drawn, so they are small enough to be
+    sent to the documents instead of shuffling the texts.
+    """
+    settings = toxicity.Settings()
+    labels = read_table(spark, tables_dir, "labels").filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+    drawn = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(settings.sample_rows)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.learn_toxicity(documents.join(F.broadcast(drawn), "doc_id"), settings=settings)
+
+
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, from its text alone."""
+    documents = read_table(spark, tables_dir, "documents")
+    rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    scored = toxicity.with_toxicity(rows, learned_toxicity(spark, tables_dir))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
