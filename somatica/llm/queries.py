@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import language, packing, token_counts, tokens, toxicity
+from somatica.llm import language, packing, simhash, token_counts, tokens, toxicity
 from somatica.session import new_run_folder, read_table
 
 
@@ -96,3 +96,10 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     scored = toxicity.with_toxicity(rows, learned_toxicity(spark, tables_dir))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    grouped = simhash.with_groups(simhash.with_fingerprint(documents, shingle=4), max_bits=4)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
