@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import language, packing, simhash, token_counts, tokens, toxicity
+from somatica.llm import embeddings, language, packing, simhash, token_counts, tokens, toxicity
 from somatica.session import new_run_folder, read_table
 
 
@@ -103,3 +103,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     grouped = simhash.with_groups(simhash.with_fingerprint(documents, shingle=4), max_bits=4)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return embeddings.with_near_links(vectors, threshold=0.9)
