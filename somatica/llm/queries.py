@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import embeddings, language, packing, simhash, token_counts, tokens, toxicity
+from somatica.llm import embeddings, language, packing, pii, simhash, token_counts, tokens, toxicity
 from somatica.session import new_run_folder, read_table
 
 
@@ -109,3 +109,21 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return embeddings.with_near_links(vectors, threshold=0.9)
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    base = [kind.name for kind in pii.KINDS[:4]]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}") for name in base]
+    return pii.with_personal_data(documents).select(
+        "doc_id",
+        *counts,
+        F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
