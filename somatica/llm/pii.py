@@ -119,8 +119,8 @@ def spans_of(text: Column, order: int, kind: Kind) -> Column:
     return F.when(possible & text.rlike(kind.pattern), bind(found, locate))
 
 
-def with_personal_data(df: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
-    """Add ``spans``: the personal data of the whole text, by place and kind.
+def with_personal_data(df: DataFrame, text: str = "text", spans: str = "spans", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
+    """Add the column ``spans``: personal data of the whole text, by place and kind.
 
     Places count code points from 0, and ends are exclusive.  Each kind's
     matches are the leftmost that do not overlap; those that fail their check
@@ -129,10 +129,10 @@ def with_personal_data(df: DataFrame, text: str = "text", kinds: tuple[Kind, ...
     """
     filled = F.coalesce(F.col(text), F.lit(""))
     found = [F.coalesce(spans_of(filled, k, kind), F.array().cast(f"array<{SPAN}>")) for k, kind in enumerate(kinds)]
-    return df.withColumn("spans", F.array_sort(F.concat(*found)))
+    return df.withColumn(spans, F.array_sort(F.concat(*found)))
 
 
-def with_masked_text(df: DataFrame, text: str = "text") -> DataFrame:
+def with_masked_text(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Replace each span in ``spans`` by its kind in brackets; drop ``spans``.
 
     Of overlapping spans the first hides the part that follows it.
@@ -147,5 +147,5 @@ def with_masked_text(df: DataFrame, text: str = "text") -> DataFrame:
     def join(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substring(F.col(text), done["at"] + 1, F.length(text)))
 
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, hide, join)).otherwise(F.col(text))
-    return df.withColumn(text, masked).drop("spans")
+    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, hide, join)).otherwise(F.col(text))
+    return df.withColumn(text, masked).drop(spans)

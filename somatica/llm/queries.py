@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import embeddings, language, packing, pii, simhash, token_counts, tokens, toxicity
+from somatica.llm import embeddings, language, packing, pii, simhash, token_counts, tokens, toxicity, warc
 from somatica.session import new_run_folder, read_table
 
 
@@ -127,3 +127,14 @@ def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
         F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, read the archives back by their index."""
+    pages = read_table(spark, tables_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.col("html").alias("payload"))
+    folder = new_run_folder(spark, "archives")
+    records = warc.read_records(warc.write_archives(warc.with_revisits(pages), folder), folder)
+    digest = F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest"))
+    return records.select(
+        F.col("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
+    )
