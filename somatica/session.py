@@ -1,51 +1,31 @@
 """Session helpers: shared working folders and lineage cuts.
 
 Jobs write their outputs (mutation store, feature tables, models, sorted
-exports) below a working root.  On a cluster that root is the shared folder
-named by ``spark.checkpoint.dir``; it is only invented here when the setting
-is absent and Spark runs in local mode (tests and laptops).
+exports) below the shared folder that ``spark.checkpoint.dir`` names, which
+the driver and every executor can reach.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _local_master(spark: SparkSession) -> bool:
-    master = spark.conf.get("spark.master", "") or ""
-    return master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not _local_master(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="somatica-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-    except Exception:  # Spark Connect sessions have no SparkContext
-        pass
+        raise RuntimeError(
+            "Set spark.checkpoint.dir to a folder that the driver and all executors share "
+            "when the Spark session is built; jobs keep their working tables there."
+        )
     return root
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; nothing else writes there."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/somatica/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh path for one run of ``job``; nothing else writes there."""
+    return f"{checkpoint_root(spark).rstrip('/')}/somatica/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -57,6 +37,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
