@@ -10,13 +10,14 @@ HDFS and object stores.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somatica.session import store_table
@@ -33,6 +34,32 @@ INDEX = "file string, offset long, length long, url string, digest string, recor
 RECORD = "record_id long, record_type string, url string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow types of a list of column names and types."""
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in columns.split(", "))])
+
+
+INDEX_SCHEMA, RECORD_SCHEMA = arrow_schema(INDEX), arrow_schema(RECORD)
+
+
+def index_rows(name: str, members: list[tuple[int, int, dict]]) -> pa.RecordBatch:
+    """Index entries of records at known places in one file."""
+    named = ("url", "record_id", "record_type")
+    rows = [{"file": name, "offset": at, "length": size, "digest": r["payload_digest"], **{k: r[k] for k in named}} for at, size, r in members]
+    return pa.RecordBatch.from_pylist(rows, INDEX_SCHEMA)
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it."""
+    return fs.FileSystem.from_uri(folder if re.match(r"\w+:", folder) else f"file://{folder}")
+
+
+def target_uri(url: str | None) -> str | None:
+    """A URL without characters that a header cannot hold; empty becomes null."""
+    return "".join(c if " " < c < "\x7f" else "".join(f"%{b:02X}" for b in c.encode()) for c in url or "") or None
+
+
 def encode_record(record: dict, date: str) -> bytes:
     """One gzip member with the record's headers and, for responses, its payload."""
     payload = b"" if record["record_type"] == "revisit" else record["payload"]
@@ -41,7 +68,7 @@ def encode_record(record: dict, date: str) -> bytes:
         ("WARC-Type", record["record_type"]),
         ("WARC-Record-ID", f"<urn:page:{record['record_id']}>"),
         ("WARC-Date", date),
-        ("WARC-Target-URI", "".join(c if " " < c < "\x7f" else "".join(f"%{b:02X}" for b in c.encode()) for c in record["url"] or "")),
+        ("WARC-Target-URI", record["url"]),
         ("WARC-Payload-Digest", f"sha1:{record['payload_digest']}"),
         ("WARC-Payload-Length", str(record["payload_bytes"])),
         ("Content-Type", "application/http;msgtype=response"),
@@ -107,20 +134,19 @@ def write_archives(records: DataFrame, folder: str, date: str = "2000-01-01T00:0
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        files, root = open_folder(folder)
         files.create_dir(root, recursive=True)
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 entries = []
                 for record in batch.to_pylist():
+                    record["url"] = target_uri(record["url"])
                     member = encode_record(record, date)
                     out.write(member)
-                    entries.append((name, offset, len(member), record["url"], record["payload_digest"], record["record_id"], record["record_type"]))
+                    entries.append((offset, len(member), record))
                     offset += len(member)
-                columns = list(zip(*entries, strict=True)) or [[]] * 7
-                kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [f.split()[0] for f in INDEX.split(", ")])
+                yield index_rows(name, entries)
 
     return store_table(records.mapInArrow(write, INDEX), "warc_index")
 
@@ -131,7 +157,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        files, root = open_folder(folder)
         for batch in batches:
             for name, start, members in merged_ranges(batch.to_pylist()):
                 with files.open_input_file(f"{root}/{name}") as archive:
@@ -143,11 +169,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return ordered.mapInArrow(read, RECORD)
 
 
-RECORD_SCHEMA = pa.schema(
-    [(name, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind]) for name, kind in (f.split() for f in RECORD.split(", "))]
-)
-
-
 def merged_ranges(entries: list[dict]) -> Iterator[tuple[str, int, list[tuple[int, int]]]]:
     """Sorted records joined into ranges: file, start, and each place and length."""
     name, start, members = None, 0, []
@@ -163,17 +184,15 @@ def merged_ranges(entries: list[dict]) -> Iterator[tuple[str, int, list[tuple[in
         yield name, start, members
 
 
-def index_archives(spark, folder: str, names: list[str]) -> DataFrame:
+def index_archives(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """The index of existing archives; each file is read once, in pieces."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        files, root = open_folder(folder)
         for name in (row["file"] for batch in batches for row in batch.to_pylist()):
             with files.open_input_stream(f"{root}/{name}", compression=None) as archive:
                 for offset, member in members_of(archive):
-                    r = decode_record(member)
-                    row = (name, offset, len(member), r["url"], r["payload_digest"], r["record_id"], r["record_type"])
-                    yield pa.RecordBatch.from_pylist([dict(zip((f.split()[0] for f in INDEX.split(", ")), row, strict=True))])
+                    yield index_rows(name, [(offset, len(member), decode_record(member))])
 
     listed = spark.createDataFrame([(n,) for n in names], "file string").repartition(max(1, len(names)), "file")
     return listed.mapInArrow(scan, INDEX)
