@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: Odd multipliers that spread an n-gram's bytes over the slots of a table.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Bytes handled at once; bounds the working memory for long texts.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 #: Letters and bytes of other scripts stay, everything else becomes a space.
 LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)

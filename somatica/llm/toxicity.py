@@ -20,6 +20,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from somatica.llm.ngrams import MULTIPLIERS, comparable, ngram_chunks, slots
 
+#: Texts whose n-grams are counted at once; bounds a task's memory.
+COUNTED_TEXTS = 512
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -74,7 +77,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
         return ToxicityModel(np.zeros(size, np.float32), certain, settings)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, COUNTED_TEXTS) for whole in batches for k in range(0, whole.num_rows, COUNTED_TEXTS)):
             owner, slot = present_slots(batch["text"], settings)
             toxic = np.asarray(batch["label"])[owner] == 1
             each = [np.bincount(slot[toxic], minlength=size), np.bincount(slot[~toxic], minlength=size)]
