@@ -2,69 +2,78 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somatica.operators.annotate import annotate_frequency
 from somatica.operators.upsert import upsert_column
 from somatica.plans import inputs
-from somatica.session import new_run_folder, read_table
+from somatica.session import checkpoint_root, new_run_folder, read_table
 from somatica.sources import vcf
 from somatica.sources.icgc import export_to_store
 from somatica.sources.store import write_metadata, write_mutation_store
 
+#: A file is done once it has a row of this kind.
+COMMITS = "file_name string, digest string, attempt string, committed_at timestamp"
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+
+def _committed(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
+    """Digest and folder of each file's latest commit; none before the first."""
     try:
-        return spark.read.parquet(f"{root}/commits")
-    except Exception:
-        return None
+        commits = spark.read.schema(COMMITS).parquet(f"{root}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = commits.groupBy("file_name").agg(F.max_by(F.struct("digest", "attempt"), "committed_at").alias("last"))
+    return {r.file_name: (r["last"].digest, r["last"].attempt) for r in latest.collect()}
 
 
 def ingest_vcf_files(spark: SparkSession, lines: DataFrame, root: str, max_files: int | None = None) -> list[str]:
-    """Stage the variants of each not yet committed file, one file at a time.
+    """Stage the variants of each file that is new or has changed, one by one.
 
     Every attempt writes to its own folder and the file counts as done only
     once its commit record is appended, so a stop at any point leaves
-    either a committed file or an ignored partial attempt.  Returns the
+    either a committed file or an ignored partial attempt.  The record holds
+    a digest of the file's lines, by which a change is noticed.  Returns the
     files processed by this call.
     """
     real = lines.filter(~vcf.is_background_file(F.col("file_name")))
-    files = sorted(r[0] for r in real.select("file_name").distinct().collect())
-    done_df = _committed(spark, root)
-    done = set() if done_df is None else {r[0] for r in done_df.select("file_name").collect()}
-    processed = []
-    for name in files:
-        if name in done:
-            continue
-        if max_files is not None and len(processed) >= max_files:
-            break
+    digest = F.hex(F.bit_xor(F.xxhash64("line_no", "line"))).alias("digest")
+    current = {r.file_name: r.digest for r in real.groupBy("file_name").agg(digest).collect()}
+    done = _committed(spark, root)
+    pending = [name for name in sorted(current) if done.get(name, ("", ""))[0] != current[name]][:max_files]
+    for name in pending:
         attempt = f"{root}/staged/{uuid.uuid4().hex}"
         variants = vcf.records_to_variants(vcf.parse_vcf_records(real.filter(F.col("file_name") == name)))
         variants.write.mode("errorifexists").parquet(attempt)
-        spark.createDataFrame([(name, attempt)], "file_name string, attempt string").write.mode("append").parquet(
-            f"{root}/commits"
-        )
-        processed.append(name)
-    return processed
+        record = spark.createDataFrame([(name, current[name], attempt)], "file_name string, digest string, attempt string")
+        record.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/commits")
+    return pending
 
 
 def finish_vcf_store(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate every committed file's variants globally (first file,
     then line) and write the store partitioned by chromosome."""
-    commits = spark.read.parquet(f"{root}/commits").groupBy("file_name").agg(F.min("attempt").alias("attempt"))
-    paths = [r["attempt"] for r in commits.collect()]
-    staged = spark.read.parquet(*paths)
+    staged = spark.read.parquet(*[attempt for _, attempt in _committed(spark, root).values()])
     store = vcf.variants_to_store(vcf.first_per_mutation(staged))
     return write_mutation_store(store, f"{root}/ssm_{uuid.uuid4().hex[:8]}")
 
 
-def resume_vcf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_vcf_ingest(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Ingest the variant files file by file with commit records, then
-    build the store; rerunning against the same folder skips done files."""
-    root = new_run_folder(spark, "vcf_ingest")
+    build the store.
+
+    A run that was stopped goes on where it was when it is called again: the
+    commits are kept in ``run_folder``, by default one folder for each tables
+    folder in the shared working folder.
+    """
+    name = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    root = run_folder or f"{checkpoint_root(spark).rstrip('/')}/somatica/vcf_ingest-{name}"
     ingest_vcf_files(spark, read_table(spark, tables_dir, "vcf_lines"), root)
     return finish_vcf_store(spark, root)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from somatica.operators.annotate import all_contexts
 from somatica.plans import inputs
 from somatica.session import new_run_folder, read_table
 from somatica.sources import pathways as pw
@@ -13,6 +14,7 @@ from somatica.sources.genome import genome_tiles as tiles_of
 from somatica.sources.icgc import icgc_to_variants as variants_of
 from somatica.sources.icgc import read_icgc_mutations as icgc_fields
 from somatica.sources.scores import stage_score_tracks as stage, with_stored_order, write_staged_tracks
+from somatica.sources.text import delimited_line_values, fasta_values, transform_values
 from somatica.sources.tracks import read_bed_intervals as bed_of
 from somatica.sources.tracks import read_copy_number_segments as segments_of
 from somatica.sources.wig import expand_wig_intervals as wig_of
@@ -121,3 +123,21 @@ def pathway_gene_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pathway_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pathway table with cleaned names."""
     return pw.pathway_names(read_table(spark, tables_dir, "pathway_records"))
+
+
+def load_keyed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence contexts that an external annotator gave for mutations.
+
+    Two-line FASTA and tab-separated files are read alike; ids lose their
+    batch, values are trimmed and set in capitals, and what is not one of the
+    96 contexts is left out.  Repeated ids keep all their values.
+    """
+    lines = read_table(spark, tables_dir, "annotator_lines").filter(F.col("file_name").startswith("motif."))
+    fasta = fasta_values(lines.filter(F.col("file_name").endswith(".fa")))
+    table = delimited_line_values(lines.filter(F.col("file_name").endswith(".tsv")))
+    return transform_values(
+        fasta.unionByName(table),
+        key_fn=lambda key: F.trim(F.split_part(key, F.lit("::"), F.lit(1))),
+        value_fn=lambda value: F.upper(F.trim(value)),
+        accepted=all_contexts(),
+    ).select(F.col("key").alias("mutation_id"), F.col("value").alias("context"))

@@ -63,6 +63,17 @@ def delimited_values(
     return df.select(F.col(cols[id_col]).alias("key"), F.col(cols[value_col]).alias("value"))
 
 
+def delimited_line_values(lines: DataFrame, id_col: int = 0, value_col: int = 1, sep: str = "\t") -> DataFrame:
+    """``(key, value)`` from two columns of numbered, delimited lines.
+
+    Lines without the value's column are left out.
+    """
+    parts = F.split("line", f"\\Q{sep}\\E", -1)
+    return lines.select(F.get(parts, F.lit(id_col)).alias("key"), F.get(parts, F.lit(value_col)).alias("value")).filter(
+        "value is not null"
+    )
+
+
 def transform_values(
     keyed: DataFrame,
     key_fn: Callable[[Column], Column] | None = None,

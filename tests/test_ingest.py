@@ -1,10 +1,13 @@
 """Restartable ingest, feature upserts and the written store."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from somatica.operators.upsert import upsert_column
 from somatica.plans import ingest, inputs
+from somatica.plans.readers import load_keyed_values
 from somatica.session import new_run_folder, read_table
+from somatica.streaming.vcf_stream import stream_parse_vcf
 
 
 def _store(df):
@@ -24,6 +27,42 @@ def test_stopped_ingest_resumes_without_loss_or_duplicates(spark, tables):
     assert _store(ingest.finish_vcf_store(spark, root)) == expected
 
 
+def test_restarted_ingest_notices_a_changed_file(spark, tables, scratch):
+    lines = read_table(spark, tables, "vcf_lines")
+    changed = lines.filter("file_name like '%.ann.vcf'").agg(F.min("file_name")).first()[0]
+    root = new_run_folder(spark, "changed_test")
+    assert changed in ingest.ingest_vcf_files(spark, lines, root)
+    shorter = lines.filter((F.col("file_name") != changed) | (F.col("line_no") < 20))
+    assert ingest.ingest_vcf_files(spark, shorter, root) == [changed]
+    shorter.write.parquet(f"{scratch}/vcf_lines.parquet")
+    expected = _store(inputs.vcf_store_rows(spark, scratch))
+    assert _store(ingest.resume_vcf_ingest(spark, scratch, root)) == expected
+
+
+def test_stream_over_part_files_restarts_without_duplicates(spark, tables, scratch):
+    read_table(spark, tables, "vcf_lines").repartition(3).write.parquet(f"{scratch}/vcf_lines.parquet")
+    first = _store(stream_parse_vcf(spark, scratch, f"{scratch}/run").select("line_id"))
+    assert first == _store(stream_parse_vcf(spark, tables).select("line_id"))
+    assert _store(stream_parse_vcf(spark, scratch, f"{scratch}/run").select("line_id")) == first
+
+
+def test_annotator_output_is_read_from_both_formats(spark, scratch):
+    # Lines made up in the two formats that annotators write.
+    rows = [("motif.a.fa", ">MU1::batch_1"), ("motif.a.fa", " a[c>t]g "), ("motif.a.fa", ">MU2::batch_1"), ("motif.a.fa", "NA"),
+            ("motif.b.tsv", "MU3\tT[T>A]T\tnote"), ("motif.b.tsv", "MU4"), ("folding.c.tsv", "MU5\tA[C>T]G")]
+    lines = [(n, name, n, line) for n, (name, line) in enumerate(rows)]
+    spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string").write.parquet(f"{scratch}/annotator_lines.parquet")
+    assert _store(load_keyed_values(spark, scratch)) == [("MU1", "A[C>T]G"), ("MU3", "T[T>A]T")]
+
+
+def test_missing_working_folder_is_named():
+    class Session:
+        conf = {}
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_run_folder(Session(), "job")
+
+
 def test_upsert_keeps_other_columns_and_last_write(spark):
     table = spark.createDataFrame([(1, 5), (2, 7)], "ssm_id long, frequency int")
     updates = spark.createDataFrame(
