@@ -65,7 +65,8 @@ def signature(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
         return F.when(F.size(filled) == BINS, least).otherwise(bind(filled, borrow))
 
-    low = lambda h: h.bitwiseAND(F.lit((1 << LOW_BITS) - 1)).cast("int")
+    # Hashed once more with the bin, so that copies of one hash do not all match by the same chance.
+    low = lambda h, k: F.xxhash64(h, k).bitwiseAND(F.lit((1 << LOW_BITS) - 1)).cast("int")
     return F.transform(bind(bind(ordered, smallest), fill), low)
 
 

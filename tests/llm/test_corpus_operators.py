@@ -188,6 +188,11 @@ def test_fingerprints_estimate_similarity(spark):
     assert [r[0] for r in near[1:4]] == pytest.approx([446 / 746, 296 / 896, 0], abs=0.15)
 
 
+def test_single_words_do_not_look_alike(spark):
+    words = spark.range(2000).select(minhash.signature(F.concat(F.lit("w"), "id")).alias("one"), minhash.signature(F.concat(F.lit("v"), "id")).alias("other"))
+    assert words.agg(F.max(minhash.likeness(F.col("one"), F.col("other")))).first()[0] < 0.1
+
+
 def test_archives_give_back_every_page(spark, scratch):
     large = "<p>é</p>" * 300
     pages = [(1, "http://a/ b", large), (2, None, large), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short")]
