@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: Odd multipliers that spread an n-gram's bytes over the slots of a table.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Bytes handled at once; bounds the working memory for long texts.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 #: Letters and bytes of other scripts stay, everything else becomes a space.
 LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
@@ -34,18 +34,23 @@ def ngram_chunks(texts: pa.StringArray, sizes: tuple[int, ...]) -> Iterator[tupl
     for size in sizes:
         for first in range(offsets[0], offsets[-1], CHUNK_BYTES):
             end = min(first + CHUNK_BYTES + size - 1, offsets[-1])
-            letters = LETTERS[data[first:end]].astype(np.uint64)
+            letters = LETTERS[data[first:end]]
             count = len(letters) - size + 1
             if count <= 0:
                 continue
-            codes = letters[:count].copy()
+            codes = letters[:count].astype(np.uint64)
             for place in range(1, size):
-                codes |= letters[place : place + count] << np.uint64(8 * place)
+                codes |= letters[place : place + count].astype(np.uint64) << np.uint64(8 * place)
             row = np.searchsorted(offsets, first, side="right") - 1
             last = np.searchsorted(offsets, first + count, side="left")
             sizes_here = np.diff(np.clip(offsets[row : last + 1], first, first + count))
             rows = np.repeat(np.arange(row, row + len(sizes_here)), sizes_here)
-            inside = np.arange(first, first + count) + size <= offsets[rows + 1]
+            # The last places of a text are too near to its end for an n-gram.
+            ends = offsets[np.searchsorted(offsets, first, side="right") : np.searchsorted(offsets, first + count + size)] - first
+            inside = np.ones(count, bool)
+            for place in range(1, size):
+                near = ends - place
+                inside[near[(near >= 0) & (near < count)]] = False
             yield rows[inside], codes[inside]
 
 
