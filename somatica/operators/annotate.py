@@ -224,6 +224,8 @@ def multi_track_names(ssm: DataFrame, intervals: DataFrame, prefix: str, bin_siz
 
 def wide_by_column(long: DataFrame, columns: list[str], value: str = "value") -> DataFrame:
     """Pivot a long ``(ssm_id, column, value)`` table to one column each."""
+    if not columns:
+        return long.select("ssm_id").distinct()
     return long.groupBy("ssm_id").pivot("column", columns).agg(F.first(value))
 
 

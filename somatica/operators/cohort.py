@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,24 +48,22 @@ def select_cohort(ssm: DataFrame, ids: DataFrame | None = None, by: str = "donor
     return rows
 
 
-TOP_K_LIMIT = 100_000
-
-
 def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, uniformly, repeatable by seed.
 
-    Rows are ranked by MD5(seed, key).  A small ``n`` is a top-k: Spark keeps
-    the best ``n`` rows of each partition and merges them.  A large ``n``
-    ranks all rows with the distributed global ranking (range-partitioned
-    sort, per-partition offsets) and keeps ranks up to ``n``, so no task ever
-    holds the whole sample.
+    Rows are ranked by MD5(seed, key), and the first ``n`` are the sample.
+    Counts per hash prefix tell which prefixes can hold them; only those rows
+    are ranked, by the distributed global ranking, so no task ever holds the
+    whole sample.
     """
     if n <= 0:
         return df.limit(0)
     hashed = df.withColumn("_h", shuffle_key(seed, F.col(key)))
-    if n <= TOP_K_LIMIT:
-        return hashed.orderBy("_h", key).limit(n).drop("_h")
-    ranked = number_rows(hashed, [F.col("_h"), F.col(key)], "_rank")
+    prefix = F.substring("_h", 1, 4)
+    counts = sorted(hashed.groupBy(prefix).count().collect())
+    reached = accumulate(rows for _, rows in counts)
+    last = next((p for (p, _), seen in zip(counts, reached, strict=True) if seen >= n), "ffff")
+    ranked = number_rows(hashed.filter(prefix <= last), [F.col("_h"), F.col(key)], "_rank")
     return ranked.filter(F.col("_rank") <= n).drop("_h", "_rank")
 
 

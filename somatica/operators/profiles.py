@@ -45,9 +45,9 @@ def collapse_one_hot(matrix: DataFrame, by: str, column: str, how: str = "mean")
     n values with c ones is read from the two middle ranks.  Every feature
     in the vocabulary appears for every group.
     """
-    from somatica.operators.encode import one_hot_name, vocabulary
+    from somatica.operators.encode import categories, one_hot_name, with_each_name
 
-    names = sorted({f"{column}|{v.lower().replace(' ', '_')}" for v in vocabulary(matrix, column)})
+    names = categories(matrix.select(one_hot_name(column, F.col(column)).alias("feature")), "feature")
     rows = matrix.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     hits = (
         matrix.filter(F.col(column).isNotNull())
@@ -55,7 +55,7 @@ def collapse_one_hot(matrix: DataFrame, by: str, column: str, how: str = "mean")
         .groupBy(by, "feature")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    grid = rows.select(by, "_n", F.explode(F.array(*[F.lit(n) for n in names])).alias("feature"))
+    grid = with_each_name(rows, names, "feature")
     j = grid.join(hits, [by, "feature"], "left").withColumn("_c", F.coalesce(F.col("_c"), F.lit(0)))
     if how == "mean":
         value = F.col("_c") / F.col("_n")

@@ -14,7 +14,7 @@ from somatica.operators.profiles import collapse_numeric, collapse_one_hot, dono
 from somatica.operators.quantiles import group_quantiles
 from somatica.plans import inputs
 from somatica.plans.features import Sources
-from somatica.session import new_run_folder, read_table
+from somatica.session import new_run_folder, read_table, store_table
 from somatica.sources import vcf
 
 
@@ -91,7 +91,7 @@ def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ssm = inputs.vcf_store_rows(spark, tables_dir)
+    ssm = store_table(inputs.vcf_store_rows(spark, tables_dir), "matrix_store")
     src = Sources(spark, tables_dir)
     context = ann.with_context(ssm, src.tiles(), inputs.CONTEXT_TILE).filter(F.col("context").isNotNull())
     impact = ann.annotate_from_table(ssm, src.consequences(), "impact")
@@ -164,8 +164,8 @@ NUMERIC_FEATURES = ["cadd", "dnase", "copy_number", "funseq2"]
 
 
 def numeric_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ssm = inputs.icgc_store_rows(spark, tables_dir)
-    src = Sources(spark, tables_dir)
+    ssm = store_table(inputs.icgc_store_rows(spark, tables_dir), "matrix_store")
+    src = Sources(spark, tables_dir, stored=True)
     cadd = ann.annotate_allele_scores(ssm, src.staged()).select("ssm_id", "cadd")
     dnase = ann.interval_scores(ssm, src.track("dnase"), "max", "dnase", as_integer=True)
     cn = ann.annotate_copy_number(ssm, src.segments())

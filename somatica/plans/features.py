@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from somatica.operators import annotate as ann
 from somatica.plans import inputs
 from somatica.plans.readers import staged_scores
-from somatica.session import new_run_folder, read_table
+from somatica.session import new_run_folder, read_table, store_table
 from somatica.sources import pathways as pw
 from somatica.sources import vcf
 from somatica.sources.scores import with_stored_order
@@ -45,16 +45,22 @@ class FeatureSpec:
 
 
 class Sources:
-    """Lazily built inputs shared by the processors of one annotation run."""
+    """Lazily built inputs shared by the processors of one annotation run.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``stored`` each input is written once, and every feature reads the
+    written table instead of deriving it again.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, stored: bool = False):
         self.spark = spark
         self.dir = tables_dir
+        self.stored = stored
         self._cache: dict[str, DataFrame] = {}
 
     def get(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         if key not in self._cache:
-            self._cache[key] = build()
+            built = build()
+            self._cache[key] = store_table(built, f"source_{key}") if self.stored else built
         return self._cache[key]
 
     def intervals(self) -> DataFrame:
@@ -121,9 +127,13 @@ def _interval(ssm, spec, src):
 
 
 def _multi(ssm, spec, src):
+    track = src.track(spec.source)
     if spec.value_type == "category":
-        return ann.multi_track_names(ssm, src.track(spec.source), spec.name)
-    return ann.multi_track_scores(ssm, src.track(spec.source), spec.name, spec.strategy, spec.value_type == "integer")
+        long = ann.multi_track_names(ssm, track, spec.name)
+    else:
+        long = ann.multi_track_scores(ssm, track, spec.name, spec.strategy, spec.value_type == "integer")
+    column = ann.sub_track_column(spec.name, F.coalesce(F.col("sub_track"), F.lit("")))
+    return ann.wide_by_column(long, sorted(r[0] for r in track.select(column).distinct().collect()))
 
 
 def _wig(ssm, spec, src):
@@ -361,8 +371,7 @@ def annotate_cancer_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annotate_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotate the store (export and variant-file rows) with every declared
     feature, write one table per feature and return the feature catalogue."""
-    ssm, src = _icgc(spark, tables_dir)
-    ssm = ssm.unionByName(inputs.vcf_store_rows(spark, tables_dir))
+    ssm = inputs.icgc_store_rows(spark, tables_dir).unionByName(inputs.vcf_store_rows(spark, tables_dir))
     root = new_run_folder(spark, "features")
-    tables = annotate(ssm, DEFAULT_FEATURES, src)
+    tables = annotate(store_table(ssm, "annotated_store"), DEFAULT_FEATURES, Sources(spark, tables_dir, stored=True))
     return write_features(tables, DEFAULT_FEATURES, root)

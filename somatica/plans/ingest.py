@@ -126,7 +126,7 @@ def build_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     gp = write_table(pw.gene_pathways(records), f"{root}/kegg_gene_pathway")
     write_table(pw.link_cancer_pathways(cons, gp, names), f"{root}/kegg_cancer_gene_pathway")
     write_metadata(spark, f"{root}/metadata", {"ssm_count": store.count(), "consequence_count": cons.count()})
-    src = Sources(spark, tables_dir)
+    src = Sources(spark, tables_dir, stored=True)
     src._cache["consequences"] = cons
     catalogue = write_features(annotate(store, DEFAULT_FEATURES, src), DEFAULT_FEATURES, root)
     catalogue.write.parquet(f"{root}/catalogue")

@@ -163,14 +163,13 @@ SVM_GRID = [("linear", 1.0), ("linear", 10.0), ("rbf", 1.0), ("rbf", 10.0)]
 def grid_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Cross-validated accuracy of the SVM over kernel x C, ranked.
 
-    Grid points are compared by the arg-max of their one-vs-rest margins
-    (calibration does not change which points are good, and skipping it
-    saves three fits per class and fold).  ``models.forest_grid()`` is the
-    forest preset for the same search."""
+    Every point is fitted as ``train_svm`` fits its model, calibration
+    included.  ``models.forest_grid()`` is the forest preset for the same
+    search."""
     p = Profiles(spark, tables_dir, new_run_folder(spark, "grid_search"))
     folds = assign_folds(p.wide.select("donor_id", "label"), k)
     grid = [{"kernel": kernel, "C": c} for kernel, c in SVM_GRID]
-    scores = ml.grid_search(p.wide, p.columns, folds, grid, {"learner": "svm", "calibrate": False})
+    scores = ml.grid_search(p.wide, p.columns, folds, grid, {"learner": "svm"})
     ranked = sorted(scores, key=lambda s: (-s[1], s[0]))
     out = [(SVM_GRID[i][0], SVM_GRID[i][1], acc, rank + 1) for rank, (i, acc) in enumerate(ranked)]
     return spark.createDataFrame(out, "kernel string, C double, mean_accuracy double, rank int")

@@ -228,14 +228,9 @@ CONSEQUENCE_COLUMNS = [
 
 
 def consequence_table(kept_variants: DataFrame, accepted: list[str] | None = None) -> DataFrame:
-    """Distinct consequences of the kept variants, with residue classes.
-
-    Protein changes are parsed once per distinct value and joined back.
-    """
+    """Distinct consequences of the kept variants, with residue classes."""
     ex = explode_consequences(kept_variants.select("line_id", "mutation_id", "info"), accepted)
-    classes = protein_change_classes(ex.select("protein_change").filter(F.col("protein_change").isNotNull()).distinct())
-    joined = ex.join(classes, "protein_change", "left")
-    return joined.select(*CONSEQUENCE_COLUMNS).distinct()
+    return ex.withColumns(parse_protein_change(F.col("protein_change"))).select(*CONSEQUENCE_COLUMNS).distinct()
 
 
 def effects_to_icgc(records: DataFrame) -> DataFrame:
