@@ -296,14 +296,14 @@ def annotate_position_score(ssm: DataFrame, staged: DataFrame, track: str, match
 
 def annotate_base_score(ssm: DataFrame, position_scores: DataFrame, track: str, name: str, order: str = "_order") -> DataFrame:
     """Score of the one-base interval ``[start-1, start)`` of each mutation,
-    the last stored row winning when a base repeats."""
-    t = (
-        position_scores.filter((F.col("track") == track) & (F.col("end0") - F.col("start0") == 1))
-        .select(strip_chr(F.col("chromosome")).alias("chromosome"), F.col("end0").alias("start"), "score", order)
-        .groupBy("chromosome", "start")
-        .agg(F.max_by("score", order).alias(name))
+    the last stored row winning when a base repeats.
+
+    The track meets the mutations as it is; only matching rows are grouped."""
+    t = position_scores.filter((F.col("track") == track) & (F.col("end0") - F.col("start0") == 1)).select(
+        strip_chr(F.col("chromosome")).alias("chromosome"), F.col("end0").alias("start"), "score", order
     )
-    return ssm.select("ssm_id", "chromosome", "start").join(t, ["chromosome", "start"], "inner").select("ssm_id", name)
+    hits = ssm.select("ssm_id", "chromosome", "start").join(t, ["chromosome", "start"], "inner")
+    return hits.groupBy("ssm_id").agg(F.max_by("score", order).alias(name))
 
 
 # ----------------------------------------------------- table-driven ones --

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,15 +272,23 @@ def _standardised(spark, tables_dir) -> DataFrame:
 def feature_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Euclidean distances between standardised spectrum classes over donors.
 
-    A self-join on donor pairs each donor's 96 values (a fixed number of
-    pairs per donor), then the squared differences are summed per pair."""
-    z = _standardised(spark, tables_dir)
-    a = z.select("donor_id", F.col("feature").alias("feature_a"), F.col("z").alias("za"))
-    b = z.select("donor_id", F.col("feature").alias("feature_b"), F.col("z").alias("zb"))
-    pairs = a.join(b, "donor_id").filter(F.col("feature_a") < F.col("feature_b"))
-    return pairs.groupBy("feature_a", "feature_b").agg(
-        F.round(F.sqrt(F.sum((F.col("za") - F.col("zb")) ** 2)), 6).alias("distance")
-    )
+    Each task sums the squared differences of its donors' 96 values batch by
+    batch, so few rows per pair of classes are shuffled, whatever the donors."""
+    each = F.array_sort(F.collect_list(F.struct("feature", "z")))
+    profiles = _standardised(spark, tables_dir).groupBy("donor_id").agg(each.alias("each")).select("each.z")
+    names = np.array(ann.all_contexts(), dtype=object)
+    first, second = np.triu_indices(len(names), 1)
+
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                z = np.asarray(batch["z"].flatten()).reshape(-1, len(names))
+                total = np.array([((z - z[:, k : k + 1]) ** 2).sum(axis=0) for k in range(len(names))])
+                columns = [pa.array(names[first]), pa.array(names[second]), pa.array(total[first, second])]
+                yield pa.RecordBatch.from_arrays(columns, ["feature_a", "feature_b", "squares"])
+
+    summed = profiles.mapInArrow(squares, "feature_a string, feature_b string, squares double")
+    return summed.groupBy("feature_a", "feature_b").agg(F.round(F.sqrt(F.sum("squares")), 6).alias("distance"))
 
 
 def donor_distances(spark: SparkSession, tables_dir: str, sample: int = 500, seed: int = 3) -> DataFrame:

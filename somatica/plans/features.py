@@ -245,14 +245,14 @@ def _icgc(spark, tables_dir):
 
 def annotate_allele_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CADD scaled and raw scores and DANN raw score of every mutation."""
-    ssm, src = _icgc(spark, tables_dir)
-    return ann.annotate_allele_scores(ssm, src.staged())
+    ssm, _ = _icgc(spark, tables_dir)
+    return ann.annotate_allele_scores(ssm, staged_scores(spark, tables_dir, ssm))
 
 
 def annotate_funseq2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FunSeq2 score by position and reference base."""
-    ssm, src = _icgc(spark, tables_dir)
-    return ann.annotate_position_score(ssm, src.staged(), "funseq2", True, "funseq2")
+    ssm, _ = _icgc(spark, tables_dir)
+    return ann.annotate_position_score(ssm, staged_scores(spark, tables_dir, ssm), "funseq2", True, "funseq2")
 
 
 def annotate_phylop(spark: SparkSession, tables_dir: str) -> DataFrame:

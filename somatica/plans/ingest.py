@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from somatica.functions.genome import is_standard_chromosome, strip_chr
+from somatica.functions.ids import ssm_id
 from somatica.operators.annotate import annotate_frequency
 from somatica.operators.upsert import upsert_column
 from somatica.plans import inputs
@@ -92,14 +94,11 @@ def reannotate_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     stored = annotate_frequency(export_to_store(early))
     stored.write.parquet(f"{root}/feature_quality/v0")
     stored = spark.read.parquet(f"{root}/feature_quality/v0")
-    ssm = export_to_store(export).select("donor_id", "mutation_id", "ssm_id")
-    lines = export.select(
-        F.col("icgc_donor_id").alias("donor_id"),
-        F.col("icgc_mutation_id").alias("mutation_id"),
-        "data_release",
-        F.col("quality_score").alias("quality"),
-    ).join(ssm, ["donor_id", "mutation_id"], "inner")
-    updates = lines.select("ssm_id", "quality", "data_release")
+    donor, mutation = F.col("icgc_donor_id"), F.col("icgc_mutation_id")
+    in_store = donor.isNotNull() & mutation.isNotNull() & is_standard_chromosome(strip_chr(F.col("chromosome")))
+    updates = export.filter(in_store).select(
+        ssm_id(F.lit(False), donor, mutation).alias("ssm_id"), F.col("quality_score").alias("quality"), "data_release"
+    )
     order = [F.col("data_release"), F.col("quality").isNotNull(), F.col("quality")]
     result = upsert_column(stored, updates, "ssm_id", "quality", order)
     result.write.parquet(f"{root}/feature_quality/v1")

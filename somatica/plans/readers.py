@@ -13,7 +13,7 @@ from somatica.sources import vcf
 from somatica.sources.genome import genome_tiles as tiles_of
 from somatica.sources.icgc import icgc_to_variants as variants_of
 from somatica.sources.icgc import read_icgc_mutations as icgc_fields
-from somatica.sources.scores import stage_score_tracks as stage, with_stored_order, write_staged_tracks
+from somatica.sources.scores import at_mutations, stage_score_tracks as stage, with_stored_order, write_staged_tracks
 from somatica.sources.text import delimited_line_values, fasta_values, transform_values
 from somatica.sources.tracks import read_bed_intervals as bed_of
 from somatica.sources.tracks import read_copy_number_segments as segments_of
@@ -71,9 +71,13 @@ def read_copy_number_segments(spark: SparkSession, tables_dir: str) -> DataFrame
     return segments_of(read_table(spark, tables_dir, "cnv_segments"))
 
 
-def staged_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_scores(spark: SparkSession, tables_dir: str, ssm: DataFrame | None = None) -> DataFrame:
+    """One score per key; with ``ssm`` only where a mutation starts, so that
+    the rest of a genome-wide track is never grouped."""
     allele = with_stored_order(read_table(spark, tables_dir, "allele_scores"))
     position = with_stored_order(read_table(spark, tables_dir, "position_scores"))
+    if ssm is not None:
+        allele, position = at_mutations(allele, "position", ssm), at_mutations(position, "end0", ssm)
     return stage(allele, position)
 
 

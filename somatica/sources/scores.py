@@ -18,6 +18,13 @@ def with_stored_order(scan: DataFrame, name: str = "_order") -> DataFrame:
     return scan.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
+def at_mutations(scores: DataFrame, position: str, ssm: DataFrame) -> DataFrame:
+    """Rows of a score table whose ``position`` is the start of a mutation."""
+    starts = ssm.select(F.col("chromosome").alias("_chromosome"), F.col("start").alias("_start")).distinct()
+    same = (strip_chr(F.col("chromosome")) == F.col("_chromosome")) & (F.col(position) == F.col("_start"))
+    return scores.join(starts, same, "left_semi")
+
+
 def stage_score_tracks(allele_scores: DataFrame, position_scores: DataFrame, order: str = "_order") -> DataFrame:
     """One row per score key, the last stored row of a repeated key winning.
 
