@@ -19,7 +19,7 @@ from somatica.operators.cohort import assign_folds, holdout_split
 from somatica.operators.evaluate import classification_report
 from somatica.operators.profiles import donor_spectrum
 from somatica.plans import inputs
-from somatica.session import new_run_folder
+from somatica.session import new_run_folder, store_table
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +108,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     are logged and stored in the run's metadata."""
     root = new_run_folder(spark, "cross_validate")
     p = Profiles(spark, tables_dir, root)
-    cv = _cv(p, p.columns, 10, {"trees": 40})
-    cv = cv.cache()
+    cv = store_table(_cv(p, p.columns, 10, {"trees": 40}), "cross_validate_scores")
     _report(root, spark, "cross_validation", ml.fold_accuracy_summary(cv, len(p.labels)))
     return cv.select(F.col("donor_id").alias("sample_id"), "fold", "actual", "class", "probability", "predicted")
 
