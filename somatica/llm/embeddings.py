@@ -1,10 +1,11 @@
-"""Near-duplicate vectors by sorted passes over random projections.
-
-Each pass gives a vector a key of random hyperplane sides, sorts all vectors
-by it and compares each with the next few.  Vectors at a small angle share
-the start of their keys in some pass.  The links of all passes are united
-into groups; inside a group every pair is then compared, so the counts of
-links are those of a full comparison.
+"""Near-duplicate vectors by buckets of random projections.
+
+Each pass halves the vectors again and again by random directions, always at
+the middle of the part at hand, so crowded regions are split as finely as
+empty ones.  Vectors at a small angle share a bucket in some pass and are
+compared there.  The links of all passes are united into groups; inside a
+group every pair is then compared, so the counts of links are those of a full
+comparison.
 """
 
 from __future__ import annotations
@@ -20,25 +21,18 @@ from pyspark.sql import functions as F
 from somatica.llm.components import connected_components
 from somatica.session import cut_lineage
 
-#: Vectors that follow in sorted order and are compared.
-WINDOW = 64
-#: Hyperplanes in a key.
-KEY_BITS = 48
-#: Vectors whose windows, or half of whose pairs, are compared at once.
+#: Vectors that a bucket holds on average, at most.
+BUCKET_ROWS = 512
+#: Vectors of each length that show where to halve, and how many a part needs for that.
+SAMPLE_ROWS, PART_ROWS = 4096, 16
+#: Passes that join the buckets of a group of near copies larger than a bucket.
+LEAST_PASSES = 3
+#: A pair meets only while both its vectors take part, so each is held to a smaller loss.
+SAFETY = 4
+#: Vectors whose pairs, or half of whose pairs, are compared at once.
 BLOCK_ROWS = 1024
 
 
-def passes_for(vectors: int, threshold: float, recall: float) -> int:
-    """Passes after which a pair right at the threshold is found at ``recall``.
-
-    A window spans the vectors that share about ``log2(vectors / WINDOW)``
-    leading bits, and a pair agrees on a bit with a chance set by its angle.
-    """
-    bits = max(1.0, math.log2(max(1, vectors) / WINDOW))
-    found = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
-
-
 def unit_rows(column: pa.Array) -> np.ndarray:
     """Vectors of one length as double-precision unit vectors."""
     flat = np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
@@ -69,7 +63,7 @@ def with_near_links(
     distinct = rows.filter("_vector is not null").groupBy("_vector").agg(F.min(key).alias("smallest"), F.count("*").alias("copies"))
     classes = cut_lineage(distinct.withColumn("class", F.monotonically_increasing_id()))
     vectors = classes.select("class", "copies", F.col("_vector").alias("vector"), F.size("_vector").alias("length"))
-    links = sorted_pass_links(vectors, passes_for(classes.count(), threshold, recall), threshold)
+    links = bucket_links(vectors, threshold, recall)
     groups = cut_lineage(connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group")))
     linked = count_links(vectors, groups, threshold)
     named = classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
@@ -83,49 +77,87 @@ def with_near_links(
     )
 
 
-def sorted_pass_links(vectors: DataFrame, passes: int, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` between neighbours in the order of any pass."""
+def place(units: np.ndarray, sample: np.ndarray, planes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's bucket, and the chance that a neighbour at the threshold shares it.
+
+    Every plane halves each part of the sample.  How far a neighbour strays
+    from a vector's side depends on the vector's mean cosine with its part: in
+    a crowd, the angle between neighbours is large as seen from the middle.
+    A vector that links with most of its part loses nothing by a cut.
+    """
+    heights, marks = units @ planes, sample @ planes
+    deepest = max(0, int(math.log2(len(sample) / PART_ROWS)))
+    bucket, part, chance = np.zeros(len(units), np.int64), np.zeros(len(sample), np.int64), np.ones(len(units))
+    for level in range(planes.shape[1]):
+        depth = min(level, deepest)
+        order = np.lexsort((marks[:, level], part))
+        first = np.searchsorted(part[order], np.arange(1 << depth))
+        size = np.diff(first, append=len(sample))
+        middle = marks[order[np.minimum(first + size // 2, len(sample) - 1)], level]
+        mean = np.add.reduceat(sample[order], np.minimum(first, len(sample) - 1)) / np.maximum(size, 1)[:, None]
+        own = bucket >> (level - depth)
+        margin = heights[:, level] - middle[own]
+        crowding = np.einsum("ij,ij->i", units, mean[own])
+        likeness = np.maximum(0, 1 - (1 - threshold) / np.maximum(1 - crowding, 1e-9))
+        far = np.abs(margin) * likeness / np.sqrt((1 - threshold) * (1 + likeness) + 1e-12)
+        # The normal distribution function, to about 0.0002.
+        same_side = 1 / (1 + np.exp(-np.minimum(far, 8) * (1.5976 + 0.07056 * np.minimum(far, 8) ** 2)))
+        chance *= np.where(crowding >= threshold, 1, same_side)
+        bucket = 2 * bucket + (margin >= 0)
+        if level < deepest:
+            part = 2 * part + (marks[:, level] >= middle[part])
+    return bucket, chance
+
+
+def bucket_links(vectors: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Links ``a``, ``b`` between vectors that share a bucket in any pass.
+
+    A vector takes part in passes until a neighbour right at the threshold is
+    found at ``recall``, so crowded vectors take part in more of them.
+    """
+    counts = vectors.groupBy("length").agg(F.count("*").alias("rows"))
+    drawn = vectors.join(F.broadcast(counts), "length").filter(F.pmod(F.xxhash64("class"), "rows") < SAMPLE_ROWS)
+    table = drawn.select("length", "rows", "vector").toArrow().combine_chunks()
+    lengths, samples = np.asarray(table["length"]), {}
+    for length in np.unique(lengths):
+        own = table.filter(pa.array(lengths == length)).combine_chunks()
+        samples[int(length)] = own["rows"][0].as_py(), unit_rows(own["vector"].combine_chunks())
+    shared = vectors.sparkSession.sparkContext.broadcast(samples)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.asarray(batch["length"])
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                units, planes = unit_rows(part["vector"]), np.random.default_rng(int(length))
-                for number in range(passes):
-                    sides = units @ planes.standard_normal((length, KEY_BITS)) > 0
-                    keys = sides @ (1 << np.arange(KEY_BITS)[::-1])
-                    columns = [pa.array(np.full(len(keys), number)), pa.array(keys), part["class"], part["length"], part["vector"]]
-                    yield pa.RecordBatch.from_arrays(columns, ["pass", "key", "class", "length", "vector"])
+                rows, sample = shared.value[int(length)]
+                bits = max(0, math.ceil(math.log2(rows / BUCKET_ROWS)))
+                units, missed, number = unit_rows(part["vector"]), np.ones(part.num_rows), 0
+                active = np.arange(part.num_rows)
+                while len(active):
+                    planes = np.random.default_rng([int(length), number]).standard_normal((length, bits))
+                    buckets, chance = place(units[active], sample, planes, threshold)
+                    chosen = part.take(pa.array(active))
+                    columns = [pa.array(np.full(len(active), number)), pa.array(buckets), *(chosen[c] for c in ("class", "length", "vector"))]
+                    yield pa.RecordBatch.from_arrays(columns, ["pass", "bucket", "class", "length", "vector"])
+                    missed[active] *= 1 - chance
+                    number += 1
+                    if bits == 0 or number >= LEAST_PASSES:
+                        active = np.flatnonzero(missed > (1 - recall) / SAFETY)
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    schema = f"pass long, key long, class long, length int, vector {kind}"
-    order = ["pass", "length", "key", "class"]
-    ordered = vectors.mapInArrow(project, schema).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = vectors.mapInArrow(project, f"pass long, bucket long, class long, length int, vector {kind}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for length, names, units in blocks(batches):
-            cosines = units @ units.T
-            near = np.triu(cosines >= threshold, 1) & ~np.triu(np.ones_like(cosines, dtype=bool), WINDOW + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_links(names, near)], ["a", "b"])
-
-    return ordered.mapInArrow(compare, "a long, b long")
-
-
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of sorted vectors of one length; each run repeats the last window."""
-    length, names, units = None, np.zeros(0, np.int64), None
-    for batch in batches:
-        lengths = np.asarray(batch["length"])
-        for own in np.unique(lengths):
-            part = batch.filter(pa.array(lengths == own))
-            if own != length:
-                length, names, units = own, np.zeros(0, np.int64), np.zeros((0, own))
-            for first in range(0, part.num_rows, BLOCK_ROWS):
-                piece = part.slice(first, BLOCK_ROWS)
-                names = np.concatenate([names[-WINDOW:], np.asarray(piece["class"])])
-                units = np.concatenate([units[-WINDOW:], unit_rows(piece["vector"])])
-                yield length, names, units
+        bucket = pa.Table.from_batches(batches).combine_chunks()
+        names, units = np.asarray(bucket["class"]), unit_rows(bucket["vector"].combine_chunks())
+        starts = range(0, len(names), BLOCK_ROWS)
+        for low in starts:
+            for high in starts[low // BLOCK_ROWS :]:
+                rows = np.union1d(*(np.arange(first, min(first + BLOCK_ROWS, len(names))) for first in (low, high)))
+                near = np.triu(units[rows] @ units[rows].T >= threshold, 1)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_links(names[rows], near)], ["a", "b"])
+
+    return placed.groupBy("pass", "length", "bucket").applyInArrow(compare, "a long, b long")
 
 
 def spanning_links(names: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -179,6 +179,19 @@ def test_embedding_links_match_all_pairs(spark):
     assert [r.component_id for r in result] == [*components_of(count, near), *range(count, count + len(odd))]
 
 
+def test_embedding_links_are_found_in_a_crowd(spark):
+    # Made-up vectors: most have a mutual cosine of 0.8, and 1000 pairs among them one of about 0.91.
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    own, change = unit(rng.normal(size=(5000, 128))), unit(rng.normal(size=(1000, 128)))
+    own = np.concatenate([own, unit(0.55 * own[:1000] + 0.835 * change)])
+    units = unit(np.sqrt(0.8) * unit(rng.normal(size=(1, 128))) + np.sqrt(0.2) * own)
+    links = (units @ units.T >= 0.9).sum() - len(units)
+    rows = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = embeddings.with_near_links(rows).agg(F.sum("n_links")).first()[0]
+    assert links > 1000 and 0.98 * links <= found <= links
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{n}" for n in range(600)]
     rows = [(" ".join(words), " ".join(words[k:] + [f"v{n}" for n in range(k)])) for k in (0, 150, 300, 600)] + [(None, "")]
