@@ -128,6 +128,18 @@ def test_account_numbers_need_their_checksum_and_masks_hide_spans(spark):
     assert masked == ["iban [IBAN].", "iban GB83 WEST 1234 5698 7654 32.", None]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers in made-up sentences.
+    texts = {
+        "SE45 5000 0000 0583 9825 7466 SEK": "[IBAN] SEK",
+        "BE68 5390 0754 7034 15 May": "[IBAN] 15 May",
+        "BE68 5390 0754 7034 AT61 1904 3002 3457 3201": "[IBAN] [IBAN]",
+        "QQ12 3456 7890 BE68539007547034 1500 EUR": "QQ12 3456 7890 [IBAN] 1500 EUR",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pii.with_masked_text(pii.with_personal_data(rows, kinds=pii.KINDS[4:])).collect()] == [*texts.values()]
+
+
 def components_of(size, near):
     names = np.arange(size)
     for _ in range(size):
