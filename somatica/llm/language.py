@@ -26,7 +26,7 @@ CODE_BITS = np.uint64(40)
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample_rows`` bounds the labelled texts that a filter is learned from.
+    """``sample_rows`` bounds the labelled texts of each language that a filter is learned from.
 
     An n-gram belongs to a language if at least ``least_share`` of the
     language's texts have it, and at least ``least_ratio`` of the share of the
@@ -38,6 +38,8 @@ class Settings:
     sample_rows: int = 20_000
     least_share: float = 0.002
     least_ratio: float = 0.2
+    #: Texts without the n-gram that are added to each language, so that a label with one text claims little.
+    doubt: int = 10
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,9 @@ def learn_languages(
 ) -> LanguageFilter:
     """Learn a filter from texts whose language is known (up to 64 languages).
 
-    Rows without text or language are ignored.  About ``sample_rows`` rows,
-    chosen by a hash of ``key``, are used; the counts are made in Spark, and
+    Rows without text or language are ignored.  About ``sample_rows`` rows
+    of each language, chosen by a hash of ``key``, are used, so rare languages
+    are learned from all their texts; the counts are made in Spark, and
     the driver receives only the filter's slots.
     """
     usable = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
@@ -63,9 +66,10 @@ def learn_languages(
         raise ValueError("A filter holds at most 64 languages")
     if not languages:
         return LanguageFilter((), np.zeros(1 << settings.bits, np.uint64), settings)
-    part = min(1.0, settings.sample_rows / sum(totals.values()))
-    chosen = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(part * 1_000_000)
     number = F.array_position(F.array(*map(F.lit, languages)), F.col(lang)) - 1
+    limits = [F.lit(int(min(1.0, settings.sample_rows / totals[name]) * (1 << 40))).cast("long") for name in languages]
+    chosen = F.shiftrightunsigned(F.xxhash64(F.col(key)), 24) < F.get(F.array(*limits), number.cast("int"))
+    drawn = {r[0]: r[1] for r in usable.filter(chosen).groupBy(lang).count().collect()}
     sample = usable.filter(chosen).select(comparable(F.col(text)).alias("text"), number.cast("int").alias("lang"))
     sizes = settings.sizes
 
@@ -83,7 +87,7 @@ def learn_languages(
                     )
 
     counts = sample.mapInArrow(count, "code long, lang long, texts long").groupBy("code", "lang").agg(F.sum("texts").alias("texts"))
-    sampled = [max(1.0, totals[name] * part) for name in languages]
+    sampled = [float(drawn.get(name, 0) + settings.doubt) for name in languages]
     share = F.col("texts") / F.element_at(F.array(*map(F.lit, sampled)), (F.col("lang") + 1).cast("int"))
     shares = counts.withColumn("share", share).groupBy("code").agg(
         F.max("share").alias("most"), F.collect_list(F.struct("lang", "share")).alias("each")

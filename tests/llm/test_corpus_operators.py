@@ -243,6 +243,15 @@ def test_languages_and_toxicity_hold_out(spark, data_root):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Made-up texts: 3000 of one language and 10 of another.
+    rows = [(n, f"the house and the garden {n}", "en") for n in range(3000)] + [(n, "talo ja puutarha ovat", "fi") for n in range(3000, 3010)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(labelled, settings=language.Settings(sample_rows=50))
+    judged = language.with_language(labelled.filter("doc_id >= 2990"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in judged] == [*["en"] * 10, *["fi"] * 10]
+
+
 def test_models_without_examples_still_answer(spark, docs):
     labelled = docs.limit(0).withColumns({"lang": F.lit("en"), "toxic": F.lit(1)})
     assert {r.lang_pred for r in language.with_language(docs, language.learn_languages(labelled)).collect()} == {"und"}
