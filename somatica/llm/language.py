@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter for all languages.
 
-Each slot of the filter holds a bit mask of languages.  The masks at an
+Each slot of the filter holds bit masks of languages, one for every 64.  The masks at an
 n-gram's slots, combined with AND, name every language that has the n-gram.
 A text is given the language with the most n-grams, after the hits that the
 filter's density explains by chance are taken off.
@@ -52,7 +52,7 @@ class LanguageFilter:
 def learn_languages(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", settings: Settings = Settings()
 ) -> LanguageFilter:
-    """Learn a filter from texts whose language is known (up to 64 languages).
+    """Learn a filter from texts whose language is known.
 
     Rows without text or language are ignored.  About ``sample_rows`` rows
     of each language, chosen by a hash of ``key``, are used, so rare languages
@@ -62,10 +62,8 @@ def learn_languages(
     usable = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     totals = {r[0]: r[1] for r in usable.groupBy(lang).count().collect()}
     languages = tuple(sorted(totals))
-    if len(languages) > 64:
-        raise ValueError("A filter holds at most 64 languages")
     if not languages:
-        return LanguageFilter((), np.zeros(1 << settings.bits, np.uint64), settings)
+        return LanguageFilter((), np.zeros((0, 1 << settings.bits), np.uint64), settings)
     number = F.array_position(F.array(*map(F.lit, languages)), F.col(lang)) - 1
     limits = [F.lit(int(min(1.0, settings.sample_rows / totals[name]) * (1 << 40))).cast("long") for name in languages]
     chosen = F.shiftrightunsigned(F.xxhash64(F.col(key)), 24) < F.get(F.array(*limits), number.cast("int"))
@@ -95,19 +93,19 @@ def learn_languages(
     member = shares.select("code", "most", F.explode("each").alias("one")).filter(
         (F.col("one.share") >= settings.least_share) & (F.col("one.share") >= settings.least_ratio * F.col("most"))
     )
-    bit = F.expr("shiftleft(1L, cast(one.lang as int))")
-    owners = member.groupBy("code").agg(F.bit_or(bit).alias("mask"))
+    bit = F.expr("shiftleft(1L, cast(one.lang % 64 as int))")
+    owners = member.groupBy("code", F.expr("one.lang div 64").alias("part")).agg(F.bit_or(bit).alias("mask"))
     bits = settings.bits
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.asarray(batch["code"]).view(np.uint64)
             for multiplier in MULTIPLIERS:
-                yield pa.RecordBatch.from_arrays([pa.array(slots(codes, multiplier, bits)), batch["mask"]], ["slot", "mask"])
+                yield pa.RecordBatch.from_arrays([pa.array(slots(codes, multiplier, bits)), batch["part"], batch["mask"]], ["slot", "part", "mask"])
 
-    filled = owners.mapInArrow(place, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
-    masks = np.zeros(1 << bits, np.uint64)
-    masks[np.asarray(filled["slot"])] = np.asarray(filled["mask"]).view(np.uint64)
+    filled = owners.mapInArrow(place, "slot long, part long, mask long").groupBy("slot", "part").agg(F.bit_or("mask").alias("mask")).toArrow()
+    masks = np.zeros(((len(languages) + 63) // 64, 1 << bits), np.uint64)
+    masks[np.asarray(filled["part"]), np.asarray(filled["slot"])] = np.asarray(filled["mask"]).view(np.uint64)
     return LanguageFilter(languages, masks, settings)
 
 
@@ -133,17 +131,17 @@ def with_language(df: DataFrame, model: LanguageFilter, text: str = "text") -> D
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks = shared.value
-        chance = np.array([((masks >> np.uint64(k)) & np.uint64(1)).mean() for k in range(len(languages) - 1)]) ** len(MULTIPLIERS)
+        chance = np.array([((masks[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).mean() for k in range(len(languages) - 1)]) ** len(MULTIPLIERS)
         for batch in batches:
             texts = batch["_text"]
             hits, total = np.zeros((len(languages) - 1, len(texts))), np.zeros(len(texts))
             for rows, codes in ngram_chunks(texts, settings.sizes):
-                found = masks[slots(codes, MULTIPLIERS[0], settings.bits)]
-                for multiplier in MULTIPLIERS[1:]:
-                    found &= masks[slots(codes, multiplier, settings.bits)]
                 total += np.bincount(rows, minlength=len(texts))
-                for k in range(len(hits)):
-                    hits[k] += np.bincount(rows[(found >> np.uint64(k)) & np.uint64(1) > 0], minlength=len(texts))
+                places = [slots(codes, multiplier, settings.bits) for multiplier in MULTIPLIERS]
+                for part, mask in enumerate(masks):
+                    found = np.bitwise_and.reduce([mask[place] for place in places])
+                    for k in range(64 * part, min(64 * part + 64, len(hits))):
+                        hits[k] += np.bincount(rows[(found >> np.uint64(k % 64)) & np.uint64(1) > 0], minlength=len(texts))
             true = np.maximum(0, hits - chance[:, None] * total) / (1 - chance[:, None] + 1e-9)
             known = np.asarray(texts.is_valid()) & (len(hits) > 0)
             best = np.where(known, true.argmax(axis=0) if len(hits) else -1, -1)

@@ -252,6 +252,15 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert [r.lang_pred for r in judged] == [*["en"] * 10, *["fi"] * 10]
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    # Made-up languages of random words.
+    rng = np.random.default_rng(6)
+    rows = [(n, " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(8)), f"l{n:03}") for n in range(130)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = language.with_language(labelled, language.learn_languages(labelled)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in judged] == [name for _, _, name in rows]
+
+
 def test_models_without_examples_still_answer(spark, docs):
     labelled = docs.limit(0).withColumns({"lang": F.lit("en"), "toxic": F.lit(1)})
     assert {r.lang_pred for r in language.with_language(docs, language.learn_languages(labelled)).collect()} == {"und"}
