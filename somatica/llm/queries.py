@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import embeddings, language, packing, pii, simhash, token_counts, tokens, toxicity, warc
+from somatica.llm import collocations, embeddings, language, packing, pii, simhash, token_counts, tokens, toxicity, warc
 from somatica.session import new_run_folder, read_table
 
 
@@ -138,3 +138,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(
         F.col("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language's documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    language_name = F.coalesce("lang", F.lit(language.UNDETERMINED))
+    found, totals = collocations.frequent_phrases(documents, "text", language_name, least=100, longest=5)
+    return collocations.collocations(found, totals, top=2000).withColumnRenamed("group", "lang")
