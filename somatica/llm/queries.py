@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somatica.llm import collocations, embeddings, language, packing, pii, simhash, token_counts, tokens, toxicity, warc
+from somatica.llm import collocations, embeddings, language, main_text, packing, pii, simhash, token_counts, tokens, toxicity, warc
 from somatica.session import new_run_folder, read_table
 
 
@@ -146,3 +146,9 @@ def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     language_name = F.coalesce("lang", F.lit(language.UNDETERMINED))
     found, totals = collocations.frequent_phrases(documents, "text", language_name, least=100, longest=5)
     return collocations.collocations(found, totals, top=2000).withColumnRenamed("group", "lang")
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
