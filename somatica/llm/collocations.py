@@ -9,7 +9,7 @@ phrases passed.  Then the phrases that passed are counted exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,16 +23,23 @@ from somatica.session import store_table
 SPACES = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Slots of the table of phrases that passed.  Phrases that share a slot are counted in vain, none is lost.
-FILTER_BITS = 27
+FILTER_BITS = 26
 #: Bits of one row when the table is put together.
 ROW_BITS = 32768
 #: Phrases that a map task adds up before it passes them on.
-BUFFERED = 1 << 22
+BUFFERED = 1 << 21
 #: Phrases that a summary holds before it is cut.
-SUMMARY_SIZE = 1 << 21
+SUMMARY_SIZE = 1 << 20
+#: Rows that tasks pass on at once.
+BATCH_ROWS = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_batches(arrays: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for first in range(0, len(arrays[0]), BATCH_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(a[first : first + BATCH_ROWS]) for a in arrays], names)
+
+
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, with the sum of its counts."""
     order = np.argsort(keys, kind="stable")
@@ -124,10 +131,10 @@ def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarra
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             keys, counts = added_up(np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting]))
             part = (keys % np.uint64(partitions)).astype(np.int32)
-            return pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys.view(np.int64)), pa.array(counts)], ["part", "key", "count"])
+            return in_batches([part, keys.view(np.int64), counts], ["part", "key", "count"])
 
         for batch in batches:
             for first, last in text_groups(batch["text"]):
@@ -138,10 +145,10 @@ def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarra
                         waiting.append(np.unique(keys, return_counts=True))
                         held += len(waiting[-1][0])
                 if held > BUFFERED:
-                    yield flush()
+                    yield from flush()
                     waiting, held = [], 0
         if held:
-            yield flush()
+            yield from flush()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary, waiting, held = Summary(least), [], 0
@@ -153,7 +160,7 @@ def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarra
                 waiting, held = [], 0
         if waiting:
             summary.add(*(np.concatenate(column) for column in zip(*waiting)))
-        yield pa.RecordBatch.from_arrays([pa.array(summary.candidates().view(np.int64))], ["key"])
+        yield from in_batches([summary.candidates().view(np.int64)], ["key"])
 
     tallies = source.mapInArrow(tally, "part int, key long, count long")
     return tallies.repartitionById(partitions, "part").select("key", "count").mapInArrow(summarise, "key long")
