@@ -24,3 +24,15 @@ def upsert_column(table: DataFrame, updates: DataFrame, key: str, column: str, o
         *others,
         F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(column)).cast(dtype).alias(column),
     )
+
+
+def upsert_columns(table: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Merge several columns at once; ``updates`` has one row per key.
+
+    New keys are inserted.  A null update leaves the stored value, and columns
+    that ``updates`` lacks stay as they are.
+    """
+    new = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
+    others = [c for c in table.columns if c != key and c not in columns]
+    merged = [F.coalesce(f"_new_{c}", c).alias(c) if c in table.columns else F.col(f"_new_{c}").alias(c) for c in columns]
+    return table.join(new, key, "full").select(key, *others, *merged)

@@ -35,40 +35,55 @@ def _committed(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
     return {r.file_name: (r["last"].digest, r["last"].attempt) for r in latest.collect()}
 
 
-def ingest_vcf_files(spark: SparkSession, lines: DataFrame, root: str, max_files: int | None = None) -> list[str]:
-    """Stage the variants of each file that is new or has changed, one by one.
-
-    Every attempt writes to its own folder and the file counts as done only
-    once its commit record is appended, so a stop at any point leaves
-    either a committed file or an ignored partial attempt.  The record holds
-    a digest of the file's lines, by which a change is noticed.  Returns the
-    files processed by this call.
-    """
+def _digests(lines: DataFrame) -> dict[str, str]:
+    """A digest of each variant file's lines, by which a change is noticed."""
     real = lines.filter(~vcf.is_background_file(F.col("file_name")))
     digest = F.hex(F.bit_xor(F.xxhash64("line_no", "line"))).alias("digest")
-    current = {r.file_name: r.digest for r in real.groupBy("file_name").agg(digest).collect()}
-    done = _committed(spark, root)
+    return {r.file_name: r.digest for r in real.groupBy("file_name").agg(digest).collect()}
+
+
+def ingest_vcf_files(
+    spark: SparkSession, lines: DataFrame, root: str, max_files: int | None = None, at_once: int = 100
+) -> list[str]:
+    """Stage the variants of each file that is new or has changed.
+
+    Up to ``at_once`` files are read in one job, each into a folder of its
+    own.  Every attempt writes to new folders and a file counts as done only
+    once its commit record is appended, so a stop at any point leaves either
+    a committed file or an ignored partial attempt.  Returns the files
+    processed by this call.
+    """
+    current, done = _digests(lines), _committed(spark, root)
     pending = [name for name in sorted(current) if done.get(name, ("", ""))[0] != current[name]][:max_files]
-    for name in pending:
+    for first in range(0, len(pending), at_once):
+        names = pending[first : first + at_once]
         attempt = f"{root}/staged/{uuid.uuid4().hex}"
-        variants = vcf.records_to_variants(vcf.parse_vcf_records(real.filter(F.col("file_name") == name)))
-        variants.write.mode("errorifexists").parquet(attempt)
-        record = spark.createDataFrame([(name, current[name], attempt)], "file_name string, digest string, attempt string")
-        record.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/commits")
+        variants = vcf.records_to_variants(vcf.parse_vcf_records(lines.filter(F.col("file_name").isin(names))))
+        place = F.array_position(F.array(*map(F.lit, names)), F.col("file_name")).alias("place")
+        variants.select("*", place).write.mode("errorifexists").partitionBy("place").parquet(attempt)
+        filled = {r[0] for r in spark.read.schema("place long").parquet(attempt).distinct().collect()}
+        records = [(n, current[n], f"{attempt}/place={k}" if k in filled else "") for k, n in enumerate(names, 1)]
+        committed = spark.createDataFrame(records, "file_name string, digest string, attempt string")
+        committed.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return pending
 
 
-def finish_vcf_store(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicate every committed file's variants globally (first file,
-    then line) and write the store partitioned by chromosome."""
-    staged = spark.read.parquet(*[attempt for _, attempt in _committed(spark, root).values()])
+def finish_vcf_store(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Deduplicate the committed variants of all files in ``lines`` globally
+    (first file, then line) and write the store partitioned by chromosome.
+
+    Files that were withdrawn since they were committed are left out.
+    """
+    done, current = _committed(spark, root), _digests(lines)
+    folders = [attempt for name, (_, attempt) in sorted(done.items()) if name in current and attempt]
+    schema = vcf.records_to_variants(vcf.parse_vcf_records(lines)).schema
+    staged = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     store = vcf.variants_to_store(vcf.first_per_mutation(staged))
     return write_mutation_store(store, f"{root}/ssm_{uuid.uuid4().hex[:8]}")
 
 
 def resume_vcf_ingest(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
-    """Ingest the variant files file by file with commit records, then
-    build the store.
+    """Ingest the variant files with a commit record for each, then build the store.
 
     A run that was stopped goes on where it was when it is called again: the
     commits are kept in ``run_folder``, by default one folder for each tables
@@ -76,8 +91,9 @@ def resume_vcf_ingest(spark: SparkSession, tables_dir: str, run_folder: str | No
     """
     name = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
     root = run_folder or f"{checkpoint_root(spark).rstrip('/')}/somatica/vcf_ingest-{name}"
-    ingest_vcf_files(spark, read_table(spark, tables_dir, "vcf_lines"), root)
-    return finish_vcf_store(spark, root)
+    lines = read_table(spark, tables_dir, "vcf_lines")
+    ingest_vcf_files(spark, lines, root)
+    return finish_vcf_store(spark, lines, root)
 
 
 def reannotate_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,34 @@ class AssemblyMismatch(ValueError):
     """The export refers to another genome assembly than the store."""
 
 
+#: Places, from 0, of the fields that the store takes from a line of a tab-separated export file.
+EXPORT_FIELDS = {
+    "icgc_mutation_id": 0, "icgc_donor_id": 1, "chromosome": 8, "chromosome_start": 9, "assembly_version": 12,
+    "mutation_type": 13, "mutated_from_allele": 15, "mutated_to_allele": 16,
+}
+#: Lines with fewer fields were cut off.
+LEAST_EXPORT_FIELDS = 18
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """The fields of each line of tab-separated export files, and ``reason`` where a line cannot be read.
+
+    ``lines`` has ``file_name``, ``line_no`` (1-based in its file) and
+    ``line``.  Each file's first line names the columns; it is left out, as
+    are blank lines and those that start with '#'.  ``reason`` is 'short' or
+    'bad_start', and such lines keep their text in ``line``.
+    """
+    body = lines.filter((F.col("line_no") > 1) & ~F.col("line").startswith("#") & ~F.col("line").rlike(r"^\s*$"))
+    fields = body.select("file_name", "line_no", "line", F.split("line", "\t", -1).alias("f"))
+    start = F.when(F.get("f", F.lit(9)).rlike(r"^-?[0-9]+$"), F.get("f", F.lit(9)).try_cast("long"))
+    reason = F.when(F.size("f") < LEAST_EXPORT_FIELDS, "short").when(start.isNull(), "bad_start")
+    named = [F.get("f", F.lit(place)).alias(name) for name, place in EXPORT_FIELDS.items() if name != "chromosome_start"]
+    return fields.select(
+        "file_name", "line_no", *named, start.alias("chromosome_start"), reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+    )
+
+
 def assert_assembly(export: DataFrame, expected: str = EXPECTED_ASSEMBLY) -> None:
     """Fail before anything is written if any row is on another assembly.
 
@@ -55,7 +83,7 @@ def read_icgc_mutations(export: DataFrame, check: bool = True) -> DataFrame:
     )
 
 
-def _anchored(export: DataFrame) -> DataFrame:
+def _anchored(export: DataFrame, keep: list[str]) -> DataFrame:
     """Type codes, positions and anchored alleles of every export line."""
     code = export_type_code(F.col("mutation_type"))
     indel = code.isin("INS", "DEL")
@@ -74,26 +102,28 @@ def _anchored(export: DataFrame) -> DataFrame:
         .otherwise(to)
         .alias("alt"),
         code.alias("type"),
+        *keep,
     )
 
 
-def icgc_to_variants(export: DataFrame) -> DataFrame:
+def icgc_to_variants(export: DataFrame, first_by: list[str] | None = None) -> DataFrame:
     """One variant per (donor, mutation): type codes and 'N'-anchored indels.
 
     Repeated lines of a mutation (one per transcript, repeats, later
-    releases) collapse with a hash aggregate; the smallest variant wins so
-    the choice does not depend on the order rows arrive in.
+    releases) collapse with a hash aggregate.  The line that comes first by
+    the columns ``first_by`` wins, or else the smallest variant, so the choice
+    does not depend on the order rows arrive in.
     """
-    v = _anchored(export)
-    rest = [c for c in v.columns if c not in ("donor_id", "mutation_id")]
+    v = _anchored(export, first_by or [])
+    rest = [c for c in v.columns if c not in ("donor_id", "mutation_id", *(first_by or []))]
     return (
         v.groupBy("donor_id", "mutation_id")
-        .agg(F.min(F.struct(*rest)).alias("v"))
+        .agg(F.min(F.struct(*(first_by or []), *rest)).alias("v"))
         .select("donor_id", "mutation_id", *[F.col(f"v.{c}").alias(c) for c in rest])
     )
 
 
-def export_to_store(export: DataFrame) -> DataFrame:
+def export_to_store(export: DataFrame, first_by: list[str] | None = None) -> DataFrame:
     """Mutation store rows (SSM) from an export, assembly already checked.
 
     Chromosomes lose 'chr' and only 1-22, X, Y stay; one row per donor and
@@ -102,7 +132,7 @@ def export_to_store(export: DataFrame) -> DataFrame:
     """
     chrom = strip_chr(F.col("chromosome"))
     trimmed = export.withColumn("chromosome", chrom).filter(is_standard_chromosome(F.col("chromosome")))
-    v = icgc_to_variants(trimmed)
+    v = icgc_to_variants(trimmed, first_by)
     return store_rows(
         v.select(
             F.lit(False).alias("is_simulated"),

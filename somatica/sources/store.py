@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from somatica.sources.icgc import STORE_COLUMNS
 
 
+STORE_SCHEMA = (
+    "ssm_id long, is_simulated boolean, mutation_id string, donor_id string, start long, end long, mutation_type string, "
+    "reference_genome_allele string, mutated_from_allele string, mutated_to_allele string, chromosome string"
+)
+
+
 def write_mutation_store(ssm: DataFrame, path: str) -> DataFrame:
     """Write store rows partitioned by chromosome and read them back.
 
@@ -29,8 +35,8 @@ def write_mutation_store(ssm: DataFrame, path: str) -> DataFrame:
 
 
 def read_mutation_store(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn("chromosome", F.col("chromosome").cast("string")).select(*STORE_COLUMNS)
+    """The written store; a store without rows has the same columns."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

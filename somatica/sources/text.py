@@ -74,6 +74,26 @@ def delimited_line_values(lines: DataFrame, id_col: int = 0, value_col: int = 1,
     )
 
 
+def numbered_values(lines: DataFrame, sep: str = "\t") -> DataFrame:
+    """``file_name``, ``line_no``, ``line``, ``key`` and ``value`` of every record of annotator files.
+
+    In ``*.fa`` files a record is a ``>key`` line and the line after it, whose
+    number it gets.  In all others it is a line whose first two fields count;
+    the value is null where there is none.
+    """
+    fasta = lines.filter(F.col("file_name").endswith(".fa"))
+    heads = fasta.filter(F.col("line").startswith(">")).select(
+        "file_name", (F.col("line_no") + 1).alias("line_no"), F.substring("line", 2, 1 << 30).alias("key")
+    )
+    columns = ["file_name", "line_no", "line", "key", "value"]
+    records = fasta.join(heads, ["file_name", "line_no"]).withColumn("value", F.col("line")).select(*columns)
+    parts = F.split("line", f"\\Q{sep}\\E", -1)
+    table = lines.filter(~F.col("file_name").endswith(".fa")).select(
+        "file_name", "line_no", "line", F.get(parts, F.lit(0)).alias("key"), F.get(parts, F.lit(1)).alias("value")
+    )
+    return records.unionByName(table)
+
+
 def transform_values(
     keyed: DataFrame,
     key_fn: Callable[[Column], Column] | None = None,

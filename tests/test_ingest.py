@@ -24,7 +24,7 @@ def test_stopped_ingest_resumes_without_loss_or_duplicates(spark, tables):
     rest = ingest.ingest_vcf_files(spark, lines, root)
     assert first[0] not in rest
     assert ingest.ingest_vcf_files(spark, lines, root) == []
-    assert _store(ingest.finish_vcf_store(spark, root)) == expected
+    assert _store(ingest.finish_vcf_store(spark, lines, root)) == expected
 
 
 def test_restarted_ingest_notices_a_changed_file(spark, tables, scratch):
@@ -39,6 +39,18 @@ def test_restarted_ingest_notices_a_changed_file(spark, tables, scratch):
     assert _store(ingest.resume_vcf_ingest(spark, scratch, root)) == expected
 
 
+def test_withdrawn_files_leave_the_store(spark, tables, scratch):
+    lines = read_table(spark, tables, "vcf_lines")
+    root = new_run_folder(spark, "withdrawn_test")
+    ingest.ingest_vcf_files(spark, lines, root)
+    gone = lines.filter("file_name like '%.ann.vcf'").agg(F.min("file_name")).first()[0]
+    lines.filter(F.col("file_name") != gone).write.parquet(f"{scratch}/left/vcf_lines.parquet")
+    expected = _store(inputs.vcf_store_rows(spark, f"{scratch}/left"))
+    assert _store(ingest.resume_vcf_ingest(spark, f"{scratch}/left", root)) == expected
+    lines.limit(0).write.parquet(f"{scratch}/none/vcf_lines.parquet")
+    assert _store(ingest.resume_vcf_ingest(spark, f"{scratch}/none")) == []
+
+
 def test_stream_over_part_files_restarts_without_duplicates(spark, tables, scratch):
     read_table(spark, tables, "vcf_lines").repartition(3).write.parquet(f"{scratch}/vcf_lines.parquet")
     first = _store(stream_parse_vcf(spark, scratch, f"{scratch}/run").select("line_id"))
