@@ -61,7 +61,7 @@ def _holdout(p: Profiles):
     return split.filter(F.col("set") == "train").drop("set"), split.filter(F.col("set") == "test").drop("set")
 
 
-def ranked_columns(p: Profiles, splits: int = 10, trees: int = 50) -> DataFrame:
+def ranked_columns(p, splits: int = 10, trees: int = 50) -> DataFrame:
     """``(column, feature, score)`` of the permutation ranking."""
     rank = ml.permutation_importance(p.wide, p.columns, splits=splits, trees=trees)
     names = p.wide.sparkSession.createDataFrame(list(p.to_name.items()), "column string, feature string")
@@ -101,6 +101,14 @@ def _report(root: str, spark: SparkSession, name: str, summary: dict) -> None:
     )
 
 
+def cross_validated(p, columns: list[str], k: int, fit_kwargs: dict, root: str) -> DataFrame:
+    """Stored out-of-fold scores of the labelled donors of ``p``; their accuracy goes to the run's metadata."""
+    scores = store_table(_cv(p, columns, k, fit_kwargs), "cross_validated_scores")
+    labels = p.wide.select("label").distinct().count()
+    _report(root, p.wide.sparkSession, "cross_validation", ml.fold_accuracy_summary(scores, labels))
+    return scores
+
+
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold probabilities of a 40-tree forest under 10-fold CV.
 
