@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from somatica.functions.genome import is_standard_chromosome, strip_chr
 from somatica.operators.annotate import all_contexts
 from somatica.operators.matrix import filter_mutations
+from somatica.operators.overlap import overlapping_donors
 from somatica.operators.upsert import upsert_columns
 from somatica.plans import inputs
 from somatica.session import new_run_folder, read_table, store_table
@@ -70,6 +71,12 @@ def import_call_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_mutation_store(calls.calls_to_store(parsed.filter("reason is null")), f"{root}/ssm")
 
 
+def find_duplicate_donors(spark: SparkSession, tables_dir: str, least: float = 0.5) -> DataFrame:
+    """Donors of the call files that are probably one patient under two ids."""
+    mutations = import_call_files(spark, tables_dir).select("donor_id", "mutation_id")
+    return overlapping_donors(mutations, least)
+
+
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Every line of the variant files with its one ``outcome``.
 
