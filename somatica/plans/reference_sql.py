@@ -887,3 +887,221 @@ totals AS (SELECT primary_site, count(*) AS n FROM labelled GROUP BY 1),
 counts AS (SELECT l.primary_site, c.context, count(*) AS k FROM labelled l JOIN contexts c USING (ssm_id) GROUP BY 1, 2)
 SELECT t.primary_site, cl.context, CAST(coalesce(k, 0) AS BIGINT) AS count, round(coalesce(k, 0) / t.n, 6) AS share
 FROM totals t CROSS JOIN classes cl LEFT JOIN counts c ON c.primary_site = t.primary_site AND c.context = cl.context"""
+
+# ------------------------------------------------------------- imports --
+
+# Store rows of lines with the columns donor_id, mutation_id, chromosome, t, chromosome_start, f, a, file_name and line_no.
+FIRST_EXPORT_ROWS = """
+file_variants AS (
+  SELECT *, CASE WHEN t IN ('INS','DEL') THEN chromosome_start - 1 ELSE chromosome_start END AS position,
+         CASE WHEN t = 'INS' THEN 'N' WHEN t = 'DEL' THEN 'N' || f ELSE f END AS ref,
+         CASE WHEN t = 'INS' THEN 'N' || a WHEN t = 'DEL' THEN 'N' ELSE a END AS alt,
+         row_number() OVER (PARTITION BY donor_id, mutation_id ORDER BY file_name, line_no) AS rn
+  FROM file_rows
+)
+SELECT CAST(('0x' || substr(md5('0:' || donor_id || ':' || mutation_id), 1, 15)) AS BIGINT) AS ssm_id,
+       false AS is_simulated, mutation_id, donor_id, chromosome, CAST(position AS BIGINT) AS start,
+       CAST(CASE WHEN t IN ('MBS','DEL') THEN position + length(ref) - 1 ELSE position END AS BIGINT) AS "end",
+       t AS mutation_type, substr(ref, 1, 200) AS reference_genome_allele,
+       substr(ref, 1, 200) AS mutated_from_allele, substr(alt, 1, 200) AS mutated_to_allele
+FROM file_variants WHERE rn = 1"""
+
+IMPORT_EXPORT_FILES = f"""
+WITH readable AS (
+  SELECT file_name, line_no, f, TRY_CAST(f[10] AS BIGINT) AS start
+  FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS f FROM export_lines
+        WHERE line_no > 1 AND line NOT LIKE '#%' AND trim(line, ' ' || chr(9) || chr(10) || chr(13)) <> '')
+  WHERE len(f) >= 18 AND regexp_full_match(f[10], '-?[0-9]+')
+),
+file_rows AS (
+  SELECT f[2] AS donor_id, f[1] AS mutation_id, regexp_replace(f[9], '^chr', '') AS chromosome,
+         CASE f[14] WHEN 'single base substitution' THEN 'SBS'
+              WHEN 'insertion of <=200bp' THEN 'INS' WHEN 'deletion of <=200bp' THEN 'DEL'
+              WHEN 'multiple base substitution (>=2bp and <=200bp)' THEN 'MBS' END AS t,
+         start AS chromosome_start, f[16] AS f, f[17] AS a, file_name, line_no
+  FROM readable
+  WHERE file_name NOT IN (SELECT file_name FROM readable WHERE f[13] <> 'GRCh37')
+    AND regexp_replace(f[9], '^chr', '') IN {STANDARD}
+),""" + FIRST_EXPORT_ROWS
+
+CALLS = f"""
+call_heads AS (
+  SELECT file_name,
+         substr(arg_min(line, line_no) FILTER (line LIKE '##reference=%'), 13) AS reference,
+         string_split(arg_min(line, line_no) FILTER (line LIKE '#CHROM%'), chr(9)) AS cols
+  FROM call_lines GROUP BY file_name
+),
+call_fields AS (
+  SELECT l.file_name, string_split(l.line, chr(9)) AS f, h.cols
+  FROM call_lines l JOIN call_heads h USING (file_name)
+  WHERE h.reference = 'GRCh37' AND h.cols IS NOT NULL AND l.line NOT LIKE '#%' AND trim(l.line, ' ' || chr(9) || chr(13)) <> ''
+),
+sample_calls AS (
+  SELECT file_name, f, cols[k] AS donor_id, string_split(f[k], ':')[1] AS gt
+  FROM (SELECT *, unnest(range(10, len(cols) + 1)) AS k FROM call_fields
+        WHERE len(f) = len(cols) AND regexp_full_match(f[2], '[0-9]+') AND f[7] IN ('PASS', '.'))
+),
+called AS (
+  SELECT DISTINCT donor_id, regexp_replace(f[1], '^chr', '') AS chromosome, CAST(f[2] AS BIGINT) AS start, upper(f[4]) AS ref,
+         upper(string_split(f[5], ',')[TRY_CAST(number AS INTEGER)]) AS alt
+  FROM (SELECT *, unnest(string_split(replace(gt, '|', '/'), '/')) AS number FROM sample_calls)
+  WHERE TRY_CAST(number AS INTEGER) > 0
+    AND (file_name, donor_id) NOT IN (SELECT (file_name, substr(line, 17)) FROM call_lines WHERE line LIKE '##normal_sample=%')
+),
+typed AS (
+  SELECT *, CASE WHEN length(alt) > length(ref) THEN 'INS' WHEN length(alt) < length(ref) THEN 'DEL'
+                 WHEN length(ref) = 1 THEN 'SBS' ELSE 'MBS' END AS t
+  FROM called WHERE regexp_full_match(alt, '[ACGTN]+') AND chromosome IN {STANDARD}
+),
+call_rows AS (
+  SELECT *, CASE WHEN t IN ('MBS','DEL') THEN start + length(ref) - 1 ELSE start END AS stop FROM typed
+),
+call_ssm AS (
+  SELECT *, concat_ws('_', chromosome, start, stop, ref, alt) AS mutation_id FROM call_rows
+)"""
+
+IMPORT_CALL_FILES = _with(CALLS) + """
+SELECT CAST(('0x' || substr(md5('0:' || donor_id || ':' || mutation_id), 1, 15)) AS BIGINT) AS ssm_id,
+       false AS is_simulated, mutation_id, donor_id, chromosome, start, stop AS "end", t AS mutation_type,
+       substr(ref, 1, 200) AS reference_genome_allele, substr(ref, 1, 200) AS mutated_from_allele,
+       substr(alt, 1, 200) AS mutated_to_allele
+FROM call_ssm"""
+
+FIND_DUPLICATE_DONORS = _with(CALLS) + """,
+sizes AS (SELECT donor_id, count(*) AS n FROM call_ssm GROUP BY 1),
+shared AS (
+  SELECT a.donor_id AS donor_a, b.donor_id AS donor_b, count(*) AS shared
+  FROM call_ssm a JOIN call_ssm b ON a.mutation_id = b.mutation_id AND a.donor_id < b.donor_id GROUP BY 1, 2
+)
+SELECT donor_a, donor_b, a.n AS mutations_a, b.n AS mutations_b, shared, round(shared / least(a.n, b.n), 6) AS share
+FROM shared JOIN sizes a ON a.donor_id = donor_a JOIN sizes b ON b.donor_id = donor_b
+WHERE shared / least(a.n, b.n) >= 0.5"""
+
+AUDIT_VCF_INGEST = _with(VCF_RECORDS) + f""",
+split_lines AS (
+  SELECT line_id, file_name, line, string_split(line, chr(9)) AS f FROM vcf_lines
+  WHERE regexp_extract(file_name, '([^/]*)$', 1) NOT LIKE 'background\\_%' ESCAPE '\\'
+),
+outcomes AS (
+  SELECT s.file_name, CASE
+    WHEN line LIKE '#%' THEN 'header'
+    WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+    WHEN len(f) < 8 THEN 'short'
+    WHEN NOT regexp_full_match(f[2], '[0-9]+') THEN 'bad_position'
+    WHEN regexp_replace(f[1], '^chr', '') NOT IN {STANDARD} THEN 'other_chromosome'
+    WHEN k.line_id IS NOT NULL THEN 'stored' ELSE 'repeat' END AS outcome
+  FROM split_lines s LEFT JOIN kept k USING (line_id)
+)
+SELECT file_name, outcome, count(*) AS lines FROM outcomes GROUP BY 1, 2"""
+
+IMPORT_ANNOTATOR_FEATURES = _with(STORE_FROM_EXPORT, ALL_CONTEXTS) + """,
+records AS (
+  SELECT h.file_name, v.line_no, trim(split_part(substr(h.line, 2), '::', 1)) AS key, v.line AS value
+  FROM annotator_lines h JOIN annotator_lines v ON v.file_name = h.file_name AND v.line_no = h.line_no + 1
+  WHERE h.file_name LIKE 'motif.%.fa' AND h.line LIKE '>%'
+  UNION ALL
+  SELECT file_name, line_no, CASE WHEN file_name LIKE 'motif.%' THEN trim(split_part(f[1], '::', 1)) ELSE trim(f[1]) END, f[2]
+  FROM (SELECT *, string_split(line, chr(9)) AS f FROM annotator_lines WHERE file_name NOT LIKE '%.fa')
+),
+latest AS (
+  SELECT key,
+    arg_max(upper(trim(value)), (file_name, line_no)) FILTER (file_name LIKE 'motif.%' AND upper(trim(value)) IN (SELECT context FROM classes)) AS motif,
+    arg_max(TRY_CAST(trim(value) AS DOUBLE), (file_name, line_no))
+      FILTER (file_name LIKE 'folding.%' AND isfinite(TRY_CAST(trim(value) AS DOUBLE))) AS folding,
+    arg_max(CAST(round(TRY_CAST(trim(value) AS DOUBLE)) AS INTEGER), (file_name, line_no))
+      FILTER (file_name LIKE 'network.%' AND isfinite(TRY_CAST(trim(value) AS DOUBLE))) AS network
+  FROM records GROUP BY key
+)
+SELECT ssm_id, motif, folding, network FROM ssm JOIN latest ON key = mutation_id
+WHERE motif IS NOT NULL OR folding IS NOT NULL OR network IS NOT NULL"""
+
+# --------------------------------------------------------------- genes --
+
+MUTATED_GENES = [*CONSEQUENCES, """
+mutated AS (
+  SELECT DISTINCT s.donor_id, c.gene_id FROM vcf_ssm s JOIN cons c USING (mutation_id)
+  WHERE c.impact IN ('HIGH', 'MODERATE') AND c.gene_id IS NOT NULL
+)"""]
+
+RECURRENT_GENES_BY_SITE = _with(*MUTATED_GENES) + """,
+placed AS (
+  SELECT DISTINCT s.donor_id, d.primary_site FROM vcf_ssm s JOIN donors d ON d.icgc_donor_id = s.donor_id
+  WHERE d.primary_site IS NOT NULL
+),
+sites AS (SELECT primary_site, count(*) AS site_donors FROM placed GROUP BY 1)
+SELECT primary_site, gene_id, count(*) AS mutated_donors, any_value(site_donors) AS site_donors,
+       round(count(*) / any_value(site_donors), 6) AS share
+FROM mutated JOIN placed USING (donor_id) JOIN sites USING (primary_site) GROUP BY 1, 2"""
+
+SURVIVAL_BY_GENE = _with(*MUTATED_GENES) + """,
+followed AS (
+  SELECT icgc_donor_id AS donor_id, primary_site AS site, donor_survival_time AS t, donor_vital_status = 'deceased' AS died
+  FROM donors WHERE primary_site IS NOT NULL AND donor_survival_time IS NOT NULL
+    AND donor_vital_status IN ('deceased', 'alive') AND icgc_donor_id IN (SELECT donor_id FROM vcf_ssm)
+),
+hits AS (SELECT gene_id, f.* FROM mutated JOIN followed f USING (donor_id)),
+deaths AS (
+  SELECT e.site, e.t, e.d, count(*) AS n
+  FROM (SELECT site, t, count(*) AS d FROM followed WHERE died GROUP BY 1, 2) e JOIN followed f ON f.site = e.site AND f.t >= e.t
+  GROUP BY 1, 2, 3
+),
+tables AS (
+  SELECT h.gene_id, e.d, e.n, count(*) AS m FROM hits h JOIN deaths e ON e.site = h.site AND h.t >= e.t GROUP BY h.gene_id, e.site, e.t, e.d, e.n
+),
+tests AS (
+  SELECT gene_id, sum(d * m / n) AS expected,
+         sum(CASE WHEN n = 1 OR m = n THEN 0 ELSE d * (m / n) * (1 - m / n) * (n - d) / (n - 1) END) AS variance
+  FROM tables GROUP BY 1
+)
+SELECT h.gene_id, count(*) AS mutated_donors, CAST(sum(died::INT) AS BIGINT) AS observed,
+       round(coalesce(any_value(expected), 0), 6) AS expected,
+       round(CASE WHEN any_value(variance) > 0 THEN (sum(died::INT) - any_value(expected)) ** 2 / any_value(variance) END, 6) AS chi_square
+FROM hits h LEFT JOIN tests USING (gene_id) GROUP BY 1"""
+
+# ------------------------------------------------------ encoded profile --
+
+ENCODED_MATRIX = [*CONSEQUENCES, GENOME, """
+ssm AS (SELECT * FROM vcf_ssm)""", CONTEXTS, INTERVALS, _hits("dnase"), """
+conserved AS (
+  SELECT s.ssm_id, arg_max(p.score, p.ord) AS phylop
+  FROM ssm s JOIN (SELECT *, row_number() OVER () AS ord FROM position_scores) p
+    ON regexp_replace(p.chromosome, '^chr', '') = s.chromosome AND p.end0 = s.start
+  WHERE p.track = 'phylop' AND p.end0 - p.start0 = 1 GROUP BY 1
+),
+open_regions AS (SELECT ssm_id, CAST(round(max(score)) AS INTEGER) AS dnase FROM hits WHERE score IS NOT NULL GROUP BY 1),
+full_matrix AS (
+  SELECT s.donor_id, c.context, t.consequence_type, i.impact, b.transcript_biotype, dnase, phylop,
+         s.frequency
+  FROM (SELECT *, count(*) OVER (PARTITION BY mutation_id) AS frequency FROM ssm) s
+  LEFT JOIN contexts c USING (ssm_id) LEFT JOIN open_regions USING (ssm_id) LEFT JOIN conserved USING (ssm_id)
+  LEFT JOIN (SELECT DISTINCT mutation_id, consequence_type FROM cons WHERE consequence_type IS NOT NULL) t USING (mutation_id)
+  LEFT JOIN (SELECT DISTINCT mutation_id, impact FROM cons WHERE impact IS NOT NULL) i USING (mutation_id)
+  LEFT JOIN (SELECT DISTINCT mutation_id, transcript_biotype FROM cons WHERE transcript_biotype IS NOT NULL) b USING (mutation_id)
+)"""]
+
+ENCODED_DONOR_MATRIX = _with(*ENCODED_MATRIX) + """,
+rarity AS (SELECT consequence_type, count(*) / (SELECT count(*) FROM full_matrix) AS share FROM full_matrix WHERE consequence_type IS NOT NULL GROUP BY 1),
+impacts AS (SELECT impact, row_number() OVER (ORDER BY impact) - 1 AS k FROM (SELECT DISTINCT impact FROM full_matrix WHERE impact IS NOT NULL)),
+biotypes AS (
+  SELECT transcript_biotype, row_number() OVER (ORDER BY transcript_biotype) - 1 AS k
+  FROM (SELECT DISTINCT transcript_biotype FROM full_matrix WHERE transcript_biotype IS NOT NULL)
+),
+bits AS (SELECT greatest(1, length(bin((SELECT count(*) FROM biotypes)))) AS n),
+numbered AS (
+  SELECT m.*, coalesce(r.share, 0) AS rarity, coalesce(i.k, (SELECT count(*) FROM impacts)) AS impact_index,
+         coalesce(b.k, (SELECT count(*) FROM biotypes)) AS biotype_index
+  FROM full_matrix m LEFT JOIN rarity r USING (consequence_type) LEFT JOIN impacts i USING (impact) LEFT JOIN biotypes b USING (transcript_biotype)
+),
+profile AS (
+  SELECT donor_id, 'context|' || v AS feature, avg(CASE WHEN lower(context) = v THEN 1.0 ELSE 0.0 END) AS value
+  FROM numbered, (SELECT DISTINCT lower(context) AS v FROM full_matrix WHERE context IS NOT NULL) GROUP BY donor_id, v
+  UNION ALL SELECT donor_id, 'consequence_type', avg(rarity) FROM numbered GROUP BY 1
+  UNION ALL SELECT donor_id, 'impact', avg(impact_index) FROM numbered GROUP BY 1
+  UNION ALL SELECT donor_id, 'transcript_biotype|bit' || b, avg((biotype_index >> CAST(n - 1 - b AS BIGINT)) & 1)
+  FROM numbered, (SELECT n, unnest(range(0, n)) AS b FROM bits) GROUP BY donor_id, b
+  UNION ALL SELECT donor_id, 'dnase', avg(dnase) FROM numbered GROUP BY 1
+  UNION ALL SELECT donor_id, 'phylop', avg(phylop) FROM numbered GROUP BY 1
+  UNION ALL SELECT donor_id, 'frequency', avg(frequency) FROM numbered GROUP BY 1
+)
+SELECT p.donor_id, d.primary_site AS label, feature, round(value, 6) AS value
+FROM profile p LEFT JOIN donors d ON d.icgc_donor_id = p.donor_id"""
