@@ -141,17 +141,21 @@ def spans_of(text: Column, order: int, kind: Kind) -> Column:
     return F.when(possible & text.rlike(kind.pattern), bind(found, locate))
 
 
-def with_personal_data(df: DataFrame, text: str = "text", spans: str = "spans", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
+def with_personal_data(
+    df: DataFrame, text: str = "text", spans: str = "spans", kinds: tuple[Kind, ...] = KINDS, least_score: float = 0.0
+) -> DataFrame:
     """Add the column ``spans``: personal data of the whole text, by place and kind.
 
     Places count code points from 0, and ends are exclusive.  Each kind's
     matches are the leftmost that do not overlap; those that fail their check
-    are dropped.  Null and empty texts have no spans.  An existing column
-    ``spans`` is replaced.
+    are dropped, and so are those whose score is below ``least_score``: words
+    like 'call' or 'card' shortly before a match raise its score.  Null and
+    empty texts have no spans.  An existing column ``spans`` is replaced.
     """
     filled = F.coalesce(F.col(text), F.lit(""))
     found = [F.coalesce(spans_of(filled, k, kind), F.array().cast(f"array<{SPAN}>")) for k, kind in enumerate(kinds)]
-    return df.withColumn(spans, F.array_sort(F.concat(*found)))
+    ordered = F.array_sort(F.concat(*found))
+    return df.withColumn(spans, F.filter(ordered, lambda s: s["score"] >= least_score) if least_score > 0 else ordered)
 
 
 def with_masked_text(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -159,15 +163,30 @@ def with_masked_text(df: DataFrame, text: str = "text", spans: str = "spans") ->
 
     Of overlapping spans the first hides the part that follows it.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    whole = F.col(text)
+    none = F.array().cast("array<string>")
 
-    def hide(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
-        mark = F.when(span["start"] >= done["at"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(gap, mark)).alias("parts"))
+    def hide_run(state: Column, run: Column) -> Column:
+        # The part of the text that a run covers is cut out once, so that no span is sought from the text's start.
+        first = state["at"]
+        last = F.greatest(first, F.array_max(F.transform(run, lambda s: s["end"])))
+
+        def fill(part: Column) -> Column:
+            def hide(done: Column, span: Column) -> Column:
+                gap = F.substring(part, done["at"] - first + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
+                mark = F.when(span["start"] >= done["at"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(gap, mark)).alias("parts"))
+
+            start = F.struct(first.alias("at"), none.alias("parts"))
+            return F.aggregate(run, start, hide, lambda done: F.array_join(done["parts"], ""))
+
+        filled = bind(F.substring(whole, first + 1, last - first), fill)
+        return F.struct(last.alias("at"), F.concat(state["parts"], F.array(filled)).alias("parts"))
 
     def join(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col(text), done["at"] + 1, F.length(text)))
+        return F.concat(F.array_join(done["parts"], ""), F.substring(whole, done["at"] + 1, F.length(whole)))
 
-    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, hide, join)).otherwise(F.col(text))
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / RUN).cast("int")), lambda k: F.slice(spans, k * RUN + 1, RUN))
+    start = F.struct(F.lit(0).alias("at"), none.alias("parts"))
+    masked = F.when(F.size(spans) > 0, F.aggregate(runs, start, hide_run, join)).otherwise(whole)
     return df.withColumn(text, masked).drop(spans)

@@ -126,6 +126,7 @@ def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
         *counts,
         F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
+        F.array_join(F.transform("spans", lambda s: F.round(s["score"], 1).cast("string")), ",").alias("scores"),
     )
 
 

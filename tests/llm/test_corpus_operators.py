@@ -128,6 +128,14 @@ def test_account_numbers_need_their_checksum_and_masks_hide_spans(spark):
     assert masked == ["iban [IBAN].", "iban GB83 WEST 1234 5698 7654 32.", None]
 
 
+def test_words_nearby_raise_the_score(spark):
+    # Made-up sentences around one example number.
+    rows = spark.createDataFrame([("please call +1 310 555 4510",), ("part no +1 310 555 4510",)], "text string")
+    found = [[round(s.score, 1) for s in r.spans] for r in pii.with_personal_data(rows).collect()]
+    assert found == [[0.9], [0.7]]
+    assert [len(r.spans) for r in pii.with_personal_data(rows, least_score=0.8).collect()] == [1, 0]
+
+
 def test_account_numbers_end_before_the_next_word(spark):
     # Published example numbers in made-up sentences.
     texts = {
