@@ -20,10 +20,20 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, tables_dir: str, languages: list[str] | None = None
+) -> DataFrame:
+    """Name every document's language in ``lang`` and drop those without a known one.
+
+    Documents go that have no text or no letter, or none of the n-grams of
+    the learned languages.  ``languages`` chooses the languages to keep; by
+    default all stay.
+    """
     judged = language.with_language(whole_rows(docs), queries.learned_languages(spark, tables_dir))
-    return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+    known = judged.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0))
+    if languages is not None:
+        known = known.filter(F.col("lang_pred").isin(languages))
+    return known.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,14 +45,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows with the same id count as one document.  A document without an id
-    goes by its text and stays only if its group has no id at all.
+    Documents of merged sources may share an id, so a document goes by its id
+    and its text.  Those without an id come last.  Of equal rows one stays.
     """
-    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id"), by_text))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_key", key)
     prints = simhash.with_fingerprint(keyed.select("_key", "text"), shingle=4)
-    kept = simhash.with_groups(prints, key="_key", max_bits=4).filter("_key = component_id").select("_key").distinct()
-    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = simhash.with_groups(prints, key="_key", max_bits=4).filter("_key = component_id")
+    # Null ids are equal here, and plain columns join faster than structures.
+    names = kept.select(F.coalesce("_key.id", F.lit(0)).alias("_id"), "_key.unnamed", F.col("_key.text").alias("_text")).distinct()
+    places = {"_id": F.coalesce("doc_id", F.lit(0)), "unnamed": F.col("doc_id").isNull(), "_text": F.xxhash64("text")}
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[c.alias(n) for n, c in places.items()])
+    return rows.dropDuplicates([*places]).join(names, [*places], "left_semi").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
