@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +27,9 @@ FILTER_BITS = 26
 #: Bits of one row when the table is put together.
 ROW_BITS = 32768
 #: Phrases that a map task adds up before it passes them on.
-BUFFERED = 1 << 21
+BUFFERED = 1 << 20
 #: Phrases that a summary holds before it is cut.
-SUMMARY_SIZE = 1 << 20
+SUMMARY_SIZE = 1 << 19
 #: Rows that tasks pass on at once.
 BATCH_ROWS = 1 << 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -77,6 +77,10 @@ class Summary:
         return self.keys[self.counts + self.error >= self.threshold]
 
 
+def hashes(values: pa.StringArray) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, values.to_pylist()), np.uint64, len(values))
+
+
 def slot(keys: np.ndarray) -> np.ndarray:
     return ((keys * MIX) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
@@ -95,7 +99,7 @@ def phrase_keys(
     ``table`` knows phrases of up to ``tested`` words; longer ones count as
     passed if their shorter phrases did.
     """
-    own = pd.util.hash_array(words.values.to_numpy(zero_copy_only=False))[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
+    own = hashes(words.values)[words.codes]
     places, keys = np.arange(len(own)), (own ^ (groups * MIX)) * MIX
     for size in range(1, longest + 1):
         yield size, places, keys
@@ -121,7 +125,7 @@ def split_pieces(texts: pa.StringArray) -> Words:
 
 def group_numbers(names: pa.StringArray) -> np.ndarray:
     encoded = names.dictionary_encode()
-    return pd.util.hash_array(encoded.dictionary.to_numpy(zero_copy_only=False))[np.asarray(encoded.indices)]
+    return hashes(encoded.dictionary)[np.asarray(encoded.indices)]
 
 
 def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarray | None, partitions: int) -> DataFrame:

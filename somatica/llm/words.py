@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about this many bytes, which bounds the working memory.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 21
 #: White space in the sense of ``[\x20\x09-\x0D]``.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
