@@ -30,14 +30,39 @@ ROW_BITS = 32768
 BUFFERED = 1 << 20
 #: Phrases that a summary holds before it is cut.
 SUMMARY_SIZE = 1 << 19
-#: Rows that tasks pass on at once.
+#: Phrases that tasks pass on at once.
 BATCH_ROWS = 1 << 16
+#: Bytes of a key that are shuffled.  Phrases whose keys agree in these are counted together, so none is lost.
+KEY_BYTES = 6
+KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def in_batches(arrays: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
-    for first in range(0, len(arrays[0]), BATCH_ROWS):
-        yield pa.RecordBatch.from_arrays([pa.array(a[first : first + BATCH_ROWS]) for a in arrays], names)
+def packed(keys: np.ndarray, counts: np.ndarray, partitions: int) -> Iterator[pa.RecordBatch]:
+    """Sorted keys and their counts, dealt to ``partitions`` and packed into rows.
+
+    The keys' bytes are laid out by place, so that the leading ones, which
+    change rarely, compress well.
+    """
+    part = (keys % np.uint64(partitions)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(partitions + 1))
+    rows = [
+        (p, order[first : min(first + BATCH_ROWS, edges[p + 1])])
+        for p in range(partitions) for first in range(edges[p], edges[p + 1], BATCH_ROWS)
+    ]
+    for p, own in rows:
+        planes = keys[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p], pa.int32()), pa.array([planes]), pa.array([counts[own].astype("<u4").tobytes()])], ["part", "keys", "counts"]
+        )
+
+
+def unpacked(planes: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    size = len(counts) // 4
+    keys = np.zeros((size, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(planes, np.uint8).reshape(KEY_BYTES, size).T
+    return keys.view("<u8").ravel(), np.frombuffer(counts, "<u4").astype(np.int64)
 
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +111,7 @@ def slot(keys: np.ndarray) -> np.ndarray:
 
 
 def passed(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    places = slot(keys)
+    places = slot(keys & KEY_MASK)
     return (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
 
 
@@ -136,9 +161,7 @@ def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarra
         waiting, held = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            keys, counts = added_up(np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting]))
-            part = (keys % np.uint64(partitions)).astype(np.int32)
-            return in_batches([part, keys.view(np.int64), counts], ["part", "key", "count"])
+            return packed(*added_up(np.concatenate([k for k, _ in waiting]), np.concatenate([c for _, c in waiting])), partitions)
 
         for batch in batches:
             for first, last in text_groups(batch["text"]):
@@ -146,7 +169,7 @@ def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarra
                 groups = group_numbers(batch["group"].slice(first, last - first))[words.rows]
                 for size, _, keys in phrase_keys(words, groups, sizes[-1], shared.value, sizes[0] - 1):
                     if size in sizes:
-                        waiting.append(np.unique(keys, return_counts=True))
+                        waiting.append(np.unique(keys & KEY_MASK, return_counts=True))
                         held += len(waiting[-1][0])
                 if held > BUFFERED:
                     yield from flush()
@@ -157,17 +180,20 @@ def candidate_keys(source: DataFrame, least: int, sizes: range, table: np.ndarra
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary, waiting, held = Summary(least), [], 0
         for batch in batches:
-            waiting.append((np.asarray(batch["key"]).view(np.uint64), np.asarray(batch["count"])))
-            held += batch.num_rows
-            if held > SUMMARY_SIZE // 2:
-                summary.add(*(np.concatenate(column) for column in zip(*waiting)))
-                waiting, held = [], 0
+            for planes, counts in zip(batch["keys"], batch["counts"]):
+                waiting.append(unpacked(planes.as_py(), counts.as_py()))
+                held += len(waiting[-1][0])
+                if held > SUMMARY_SIZE // 2:
+                    summary.add(*(np.concatenate(column) for column in zip(*waiting)))
+                    waiting, held = [], 0
         if waiting:
             summary.add(*(np.concatenate(column) for column in zip(*waiting)))
-        yield from in_batches([summary.candidates().view(np.int64)], ["key"])
+        found = summary.candidates().view(np.int64)
+        for first in range(0, len(found), BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(found[first : first + BATCH_ROWS])], ["key"])
 
-    tallies = source.mapInArrow(tally, "part int, key long, count long")
-    return tallies.repartitionById(partitions, "part").select("key", "count").mapInArrow(summarise, "key long")
+    tallies = source.mapInArrow(tally, "part int, keys binary, counts binary")
+    return tallies.repartitionById(partitions, "part").select("keys", "counts").mapInArrow(summarise, "key long")
 
 
 def filter_table(keys: DataFrame) -> np.ndarray:
@@ -189,6 +215,34 @@ def filter_table(keys: DataFrame) -> np.ndarray:
     return table
 
 
+class Held:
+    """Counts of phrases that a task adds up, with each phrase's text once."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.named: list[tuple[np.ndarray, list[pa.Array]]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add counts of distinct keys; returns which of them are new."""
+        place = np.searchsorted(self.keys, keys)
+        known = place < len(self.keys)
+        known[known] = self.keys[place[known]] == keys[known]
+        self.counts[place[known]] += counts[known]
+        self.keys = np.insert(self.keys, place[~known], keys[~known])
+        self.counts = np.insert(self.counts, place[~known], counts[~known])
+        return ~known
+
+    def name(self, keys: np.ndarray, texts: list[pa.Array]) -> None:
+        self.named.append((keys, texts))
+
+    def rows(self, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in self.named:
+            counts = pa.array(self.counts[np.searchsorted(self.keys, keys)])
+            batch = pa.RecordBatch.from_arrays([*texts, counts], columns)
+            for first in range(0, len(keys), BATCH_ROWS):
+                yield batch.slice(first, BATCH_ROWS)
+
+
 def counted(source: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
     """``group``, ``phrase``, ``words`` and exact ``count`` of the phrases that passed.
 
@@ -198,6 +252,7 @@ def counted(source: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
     columns = ["group", "phrase", "words", "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Held()
         for batch in batches:
             for first, last in text_groups(batch["text"]):
                 words = split_pieces(batch["text"].slice(first, last - first))
@@ -209,15 +264,19 @@ def counted(source: DataFrame, longest: int, table: np.ndarray) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([total["group"], *none, total["count_sum"]], columns)
                 for size, places, keys in phrase_keys(words, groups, longest, shared.value, longest):
                     kept = passed(shared.value, keys)
-                    _, one, counts = np.unique(keys[kept], return_index=True, return_counts=True)
-                    one = places[kept][one]
+                    own, one, counts = np.unique(keys[kept], return_index=True, return_counts=True)
+                    fresh = held.add(own, counts)
+                    one = places[kept][one[fresh]]
                     members = words.codes[(one[:, None] + np.arange(size)).ravel()]
                     lists = pa.ListArray.from_arrays(
                         pa.array(np.arange(len(one) + 1, dtype=np.int32) * size), words.values.take(pa.array(members))
                     )
                     sizes = pa.array(np.full(len(one), size, np.int32))
-                    found = [names.take(pa.array(words.rows[one])), pa.compute.binary_join(lists, " "), sizes, pa.array(counts)]
-                    yield pa.RecordBatch.from_arrays(found, columns)
+                    held.name(own[fresh], [names.take(pa.array(words.rows[one])), pa.compute.binary_join(lists, " "), sizes])
+                if len(held.keys) > BUFFERED // 2:
+                    yield from held.rows(columns)
+                    held = Held()
+        yield from held.rows(columns)
 
     found = source.mapInArrow(count, "group string, phrase string, words int, count long")
     return found.groupBy(*columns[:3]).agg(F.sum("count").alias("count"))
