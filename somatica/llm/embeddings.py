@@ -1,16 +1,18 @@
-"""Near-duplicate vectors by buckets of random projections.
-
-Each pass halves the vectors again and again by random directions, always at
-the middle of the part at hand, so crowded regions are split as finely as
-empty ones.  Vectors at a small angle share a bucket in some pass and are
-compared there.  The links of all passes are united into groups; inside a
-group every pair is then compared, so the counts of links are those of a full
-comparison.
+"""Near-duplicate vectors by sorted passes over random hashes.
+
+Each pass gives every vector a key of several random hashes and sorts the
+vectors by it.  A hash is the nearest of some vectors drawn from the table,
+so crowded regions are split as finely as empty ones.  Neighbours in this
+order are compared within a window, on codes of one byte a dimension whose
+rounding error is known; no pair at the threshold is missed by rounding.
+
+The pairs of all passes are united into groups of candidates.  Inside a group
+every pair is then compared in double precision, so links, and the counts of
+them, are those of a full comparison.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somatica.llm.components import connected_components
-from somatica.session import cut_lineage
-
-#: Vectors that a bucket holds on average, at most.
-BUCKET_ROWS = 512
-#: Vectors of each length that show where to halve, and how many a part needs for that.
-SAMPLE_ROWS, PART_ROWS = 4096, 16
-#: Passes that join the buckets of a group of near copies larger than a bucket.
-LEAST_PASSES = 3
-#: A pair meets only while both its vectors take part, so each is held to a smaller loss.
-SAFETY = 4
+from somatica.session import cut_lineage, store_table
+
+#: Vectors of each length that are drawn as centres, and how many each hash uses.
+DRAWN_ROWS, CENTRES = 4096, 128
+#: Hashes in a key: 21 bits, which part a billion rows into windows.
+HASHES = 3
+#: Each vector is compared with at least so many on either side.
+WINDOW_ROWS = 2048
+#: Sorted rows of a task; far more than a window, as windows at the borders are compared apart.
+TASK_ROWS = 1 << 17
+#: Cosine with the nearest centre from which a vector counts as crowded.
+CROWDED = 0.6
 #: Vectors whose pairs, or half of whose pairs, are compared at once.
 BLOCK_ROWS = 1024
 
@@ -47,7 +51,8 @@ def usable(vector: str) -> Column:
 
 
 def with_near_links(
-    df: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9, recall: float = 0.99
+    df: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
+    passes: int = 16, crowded_passes: int = 40,
 ) -> DataFrame:
     """Replace ``vector`` by ``n_links``, ``component_id`` and ``kept``.
 
@@ -56,6 +61,10 @@ def with_near_links(
     named by its smallest key, whose row is ``kept``.  Vectors that are null
     or zero or hold null, NaN or infinity link with nothing, and vectors of
     different lengths never link.
+
+    Every vector is copied ``passes`` times, or ``crowded_passes`` times where
+    many others point the same way, however long the table is.  More passes
+    find more of the links right at the threshold.
     """
     kept = [c for c in df.columns if c not in (vector, "n_links", "component_id", "kept")]
     rows = df.select(*[F.col(f"`{c}`") for c in kept], F.when(usable(vector), F.col(vector)).alias("_vector"))
@@ -63,10 +72,12 @@ def with_near_links(
     distinct = rows.filter("_vector is not null").groupBy("_vector").agg(F.min(key).alias("smallest"), F.count("*").alias("copies"))
     classes = cut_lineage(distinct.withColumn("class", F.monotonically_increasing_id()))
     vectors = classes.select("class", "copies", F.col("_vector").alias("vector"), F.size("_vector").alias("length"))
-    links = bucket_links(vectors, threshold, recall)
-    groups = cut_lineage(connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group")))
-    linked = count_links(vectors, groups, threshold)
-    named = classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    candidates = connected_components(neighbour_links(vectors, threshold, passes, crowded_passes))
+    compared = compare_groups(vectors, cut_lineage(candidates.select(F.col("node").alias("class"), F.col("component").alias("group"))), threshold)
+    linked = compared.groupBy("class").agg(F.sum("linked").alias("linked"))
+    groups = connected_components(compared.select(F.col("class").alias("a"), F.col("first").alias("b")))
+    groups = groups.select(F.col("node").alias("class"), F.col("component").alias("group"))
+    named = cut_lineage(classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")))
     names = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
     known = named.join(names, "group").join(linked, "class", "left")
     known = known.select("_vector", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), "component_id")
@@ -77,110 +88,161 @@ def with_near_links(
     )
 
 
-def place(units: np.ndarray, sample: np.ndarray, planes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's bucket, and the chance that a neighbour at the threshold shares it.
+def sort_keys(units: np.ndarray, drawn: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's key in a pass, and its greatest cosine with a centre of the first hash."""
+    random = np.random.default_rng([drawn.shape[1], number])
+    hashes = [units @ drawn[random.integers(0, len(drawn), CENTRES)].T for _ in range(HASHES)]
+    keys = np.zeros(len(units), np.int64)
+    for cosines in hashes:
+        keys = keys * CENTRES + cosines.argmax(axis=1)
+    return keys, hashes[0].max(axis=1)
+
+
+def rounded(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of one byte a dimension, and how far their direction is from the vector."""
+    codes = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True))).astype(np.int8)
+    return codes, np.linalg.norm(units - unit_codes(codes), axis=1).astype(np.float32)
+
+
+def unit_codes(codes: np.ndarray) -> np.ndarray:
+    flat = codes.astype(np.float32)
+    return flat / np.linalg.norm(flat, axis=1, keepdims=True)
+
+
+def binary_rows(codes: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(codes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(codes))])
+
+
+def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of ``WINDOW_ROWS``; the last may be shorter."""
+    waiting, missing = [], WINDOW_ROWS
+    for batch in batches:
+        while batch.num_rows:
+            waiting.append(batch.slice(0, missing))
+            batch, missing = batch.slice(missing), missing - waiting[-1].num_rows
+            if not missing:
+                yield pa.Table.from_batches(waiting)
+                waiting, missing = [], WINDOW_ROWS
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def window_links(earlier: pa.Table | None, later: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links among the rows of ``later`` and from them to those of ``earlier``.
 
-    Every plane halves each part of the sample.  How far a neighbour strays
-    from a vector's side depends on the vector's mean cosine with its part: in
-    a crowd, the angle between neighbours is large as seen from the middle.
-    A vector that links with most of its part loses nothing by a cut.
+    Only rows of the same run, that is of one pass and one length, are compared.
     """
-    heights, marks = units @ planes, sample @ planes
-    deepest = max(0, int(math.log2(len(sample) / PART_ROWS)))
-    bucket, part, chance = np.zeros(len(units), np.int64), np.zeros(len(sample), np.int64), np.ones(len(units))
-    for level in range(planes.shape[1]):
-        depth = min(level, deepest)
-        order = np.lexsort((marks[:, level], part))
-        first = np.searchsorted(part[order], np.arange(1 << depth))
-        size = np.diff(first, append=len(sample))
-        middle = marks[order[np.minimum(first + size // 2, len(sample) - 1)], level]
-        mean = np.add.reduceat(sample[order], np.minimum(first, len(sample) - 1)) / np.maximum(size, 1)[:, None]
-        own = bucket >> (level - depth)
-        margin = heights[:, level] - middle[own]
-        crowding = np.einsum("ij,ij->i", units, mean[own])
-        likeness = np.maximum(0, 1 - (1 - threshold) / np.maximum(1 - crowding, 1e-9))
-        far = np.abs(margin) * likeness / np.sqrt((1 - threshold) * (1 + likeness) + 1e-12)
-        # The normal distribution function, to about 0.0002.
-        same_side = 1 / (1 + np.exp(-np.minimum(far, 8) * (1.5976 + 0.07056 * np.minimum(far, 8) ** 2)))
-        chance *= np.where(crowding >= threshold, 1, same_side)
-        bucket = 2 * bucket + (margin >= 0)
-        if level < deepest:
-            part = 2 * part + (marks[:, level] >= middle[part])
-    return bucket, chance
-
-
-def bucket_links(vectors: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Links ``a``, ``b`` between vectors that share a bucket in any pass.
-
-    A vector takes part in passes until a neighbour right at the threshold is
-    found at ``recall``, so crowded vectors take part in more of them.
+    for run in pa.compute.unique(later["run"]):
+        parts = [table.filter(pa.compute.equal(table["run"], run)) for table in (later, earlier) if table is not None]
+        names = np.concatenate([np.asarray(part["class"]) for part in parts])
+        errors = np.concatenate([np.asarray(part["error"]) for part in parts])
+        codes = np.frombuffer(b"".join(code for part in parts for code in part["code"].to_pylist()), np.int8)
+        units, own = unit_codes(codes.reshape(len(names), -1)), parts[0].num_rows
+        # Rounding can lower a cosine by both errors, single precision by a little more.
+        reach = np.float32(threshold - 1e-5) - errors
+        near = units[:own] @ units.T
+        near += errors[:own, None]
+        left, right = np.nonzero(near >= reach)
+        yield spanning_links(names, left[left < right], right[left < right])
+
+
+def neighbour_links(vectors: DataFrame, threshold: float, passes: int, crowded_passes: int) -> DataFrame:
+    """Links ``a``, ``b`` between vectors that are near each other in the order of any pass.
+
+    A pair may lie below the threshold by the rounding error of its codes.
     """
     counts = vectors.groupBy("length").agg(F.count("*").alias("rows"))
-    drawn = vectors.join(F.broadcast(counts), "length").filter(F.pmod(F.xxhash64("class"), "rows") < SAMPLE_ROWS)
-    table = drawn.select("length", "rows", "vector").toArrow().combine_chunks()
-    lengths, samples = np.asarray(table["length"]), {}
-    for length in np.unique(lengths):
-        own = table.filter(pa.array(lengths == length)).combine_chunks()
-        samples[int(length)] = own["rows"][0].as_py(), unit_rows(own["vector"].combine_chunks())
-    shared = vectors.sparkSession.sparkContext.broadcast(samples)
+    drawn = vectors.join(F.broadcast(counts), "length").filter(F.pmod(F.xxhash64("class"), "rows") < DRAWN_ROWS)
+    table = drawn.select("length", "vector").toArrow().combine_chunks()
+    lengths = np.asarray(table["length"])
+    centres = {
+        int(length): unit_rows(table.filter(pa.array(lengths == length))["vector"].combine_chunks()).astype(np.float32)
+        for length in np.unique(lengths)
+    }
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.asarray(batch["length"])
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                rows, sample = shared.value[int(length)]
-                bits = max(0, math.ceil(math.log2(rows / BUCKET_ROWS)))
-                units, missed, number = unit_rows(part["vector"]), np.ones(part.num_rows), 0
-                active = np.arange(part.num_rows)
-                while len(active):
-                    planes = np.random.default_rng([int(length), number]).standard_normal((length, bits))
-                    buckets, chance = place(units[active], sample, planes, threshold)
-                    chosen = part.take(pa.array(active))
-                    columns = [pa.array(np.full(len(active), number)), pa.array(buckets), *(chosen[c] for c in ("class", "length", "vector"))]
-                    yield pa.RecordBatch.from_arrays(columns, ["pass", "bucket", "class", "length", "vector"])
-                    missed[active] *= 1 - chance
-                    number += 1
-                    if bits == 0 or number >= LEAST_PASSES:
-                        active = np.flatnonzero(missed > (1 - recall) / SAFETY)
-
-    kind = vectors.schema["vector"].dataType.simpleString()
-    placed = vectors.mapInArrow(project, f"pass long, bucket long, class long, length int, vector {kind}")
+                names, units = np.asarray(part["class"]), unit_rows(part["vector"]).astype(np.float32)
+                codes, errors = rounded(units)
+                active = np.arange(len(names))
+                for number in range(max(passes, crowded_passes)):
+                    keys, cosines = sort_keys(units[active], shared.value.get(int(length), units), number)
+                    if number == 0:
+                        crowded = cosines >= CROWDED
+                    runs = np.full(len(active), (int(length) << 16) + number)
+                    columns = [*map(pa.array, (runs, keys, names[active], errors[active])), binary_rows(codes[active])]
+                    yield pa.RecordBatch.from_arrays(columns, ["run", "key", "class", "error", "code"])
+                    active = np.flatnonzero(np.where(crowded, crowded_passes, passes) > number + 1)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = pa.Table.from_batches(batches).combine_chunks()
-        names, units = np.asarray(bucket["class"]), unit_rows(bucket["vector"].combine_chunks())
-        starts = range(0, len(names), BLOCK_ROWS)
-        for low in starts:
-            for high in starts[low // BLOCK_ROWS :]:
-                rows = np.union1d(*(np.arange(first, min(first + BLOCK_ROWS, len(names))) for first in (low, high)))
-                near = np.triu(units[rows] @ units[rows].T >= threshold, 1)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_links(names[rows], near)], ["a", "b"])
-
-    return placed.groupBy("pass", "length", "bucket").applyInArrow(compare, "a long, b long")
-
-
-def spanning_links(names: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each connected set of ``near`` to its first member."""
-    left, right = np.nonzero(near)
-    first = np.arange(len(names))
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = None
+        for later in windows(batches):
+            if earlier is None:
+                yield from border_rows(later, 0)
+            for a, b in window_links(earlier, later, threshold):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *(pa.nulls(len(a), f.type) for f in border)], columns)
+            earlier, before = later, earlier
+        if earlier is not None:
+            # The last window may be short, so the one before goes along.
+            tail = earlier if before is None else pa.concat_tables([before, earlier]).slice(earlier.num_rows)
+            yield from border_rows(tail, 1)
+
+    border = [pa.field("border", pa.int32()), pa.field("run", pa.int64()), pa.field("class", pa.int64()), pa.field("error", pa.float32()), pa.field("code", pa.binary())]
+    columns = ["a", "b", *(f.name for f in border)]
+
+    def border_rows(rows: pa.Table, after: int) -> Iterator[pa.RecordBatch]:
+        numbers = pa.array(np.asarray(rows["part"]) + after, pa.int32())
+        none = pa.nulls(rows.num_rows, pa.int64())
+        table = pa.table([none, none, numbers, *(rows[f.name] for f in border[1:])], columns)
+        yield from table.combine_chunks().to_batches()
+
+    def join_border(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b in window_links(None, pa.Table.from_batches(batches), threshold):
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    rows = vectors.count() * passes
+    placed = vectors.mapInArrow(project, "run long, key long, class long, error float, code binary")
+    order = ["run", "key", "class"]
+    ordered = placed.repartitionByRange(1 + rows // TASK_ROWS, *order).sortWithinPartitions(*order)
+    ordered = ordered.select("run", "class", "error", "code", F.spark_partition_id().alias("part"))
+    found = store_table(
+        ordered.mapInArrow(slide, "a long, b long, border int, run long, class long, error float, code binary"), "neighbour_links"
+    )
+    across = found.filter("border is not null").groupBy("border").applyInArrow(join_border, "a long, b long")
+    return found.filter("border is null").select("a", "b").union(across)
+
+
+def first_members(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first of the rows that each row is connected with by pairs ``left``, ``right``."""
+    first = np.arange(size)
     while True:
         lower = first.copy()
         np.minimum.at(lower, right, first[left])
         np.minimum.at(lower, left, first[right])
         lower = lower[lower]
         if (lower == first).all():
-            break
+            return first
         first = lower
+
+
+def spanning_links(names: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each connected set to its first member."""
+    first = first_members(len(names), left, right)
     moved = first != np.arange(len(names))
     return names[first[moved]], names[moved]
 
 
-def count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """``linked``: the rows of other classes that each class links with.
+def compare_groups(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """All pairs inside each group, compared in double precision.
 
-    A group is compared in pairs of chunks, so no task holds a large group,
-    and only counts leave a task.
+    A group is compared in pairs of chunks, so no task holds a large group.
+    For each of them, every ``class`` gets the number of rows of other classes
+    that it is ``linked`` with, and the ``first`` class that links lead to.
     """
     chunks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("chunks"))
     members = vectors.join(groups.join(chunks, "group"), "class").withColumn("chunk", F.pmod(F.xxhash64("class"), "chunks"))
@@ -188,15 +250,15 @@ def count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
         "group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "class", "copies", "vector"
     )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = pa.Table.from_batches(batches).combine_chunks()
-        chunk, low, high, copies = (np.asarray(cell[c]) for c in ("chunk", "low", "high", "copies"))
+        names, chunk, low, high, copies = (np.asarray(cell[c]) for c in ("class", "chunk", "low", "high", "copies"))
         near = unit_rows(cell["vector"].combine_chunks())
         near = near @ near.T >= threshold
         np.fill_diagonal(near, False)
         if low[0] != high[0]:
             near &= chunk[:, None] != chunk[None, :]
-        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(cell["class"])), pa.array(near @ copies)], ["class", "linked"])
+        first = names[first_members(len(names), *np.nonzero(near))]
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(near @ copies), pa.array(first)], ["class", "linked", "first"])
 
-    counted = cells.groupBy("group", "low", "high").applyInArrow(count, "class long, linked long")
-    return counted.groupBy("class").agg(F.sum("linked").alias("linked"))
+    return cut_lineage(cells.groupBy("group", "low", "high").applyInArrow(compare, "class long, linked long, first long"))
