@@ -75,8 +75,9 @@ def with_near_links(
     candidates = connected_components(neighbour_links(vectors, threshold, passes, crowded_passes))
     compared = compare_groups(vectors, cut_lineage(candidates.select(F.col("node").alias("class"), F.col("component").alias("group"))), threshold)
     linked = compared.groupBy("class").agg(F.sum("linked").alias("linked"))
-    groups = connected_components(compared.select(F.col("class").alias("a"), F.col("first").alias("b")))
-    groups = groups.select(F.col("node").alias("class"), F.col("component").alias("group"))
+    # A group compared at once already knows its parts; only those of larger ones have to be joined.
+    parts = connected_components(compared.filter("not whole").select(F.col("class").alias("a"), F.col("first").alias("b")))
+    groups = compared.filter("whole").select("class", F.col("first").alias("group")).union(parts.select("node", "component"))
     named = cut_lineage(classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")))
     names = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
     known = named.join(names, "group").join(linked, "class", "left")
@@ -154,7 +155,7 @@ def neighbour_links(vectors: DataFrame, threshold: float, passes: int, crowded_p
     """
     counts = vectors.groupBy("length").agg(F.count("*").alias("rows"))
     drawn = vectors.join(F.broadcast(counts), "length").filter(F.pmod(F.xxhash64("class"), "rows") < DRAWN_ROWS)
-    table = drawn.select("length", "vector").toArrow().combine_chunks()
+    table = drawn.select("length", "rows", "vector").toArrow().combine_chunks()
     lengths = np.asarray(table["length"])
     centres = {
         int(length): unit_rows(table.filter(pa.array(lengths == length))["vector"].combine_chunks()).astype(np.float32)
@@ -205,7 +206,7 @@ def neighbour_links(vectors: DataFrame, threshold: float, passes: int, crowded_p
         for a, b in window_links(None, pa.Table.from_batches(batches), threshold):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    rows = vectors.count() * passes
+    rows = passes * sum(pa.compute.unique(table["rows"].filter(pa.array(lengths == length)))[0].as_py() for length in centres)
     placed = vectors.mapInArrow(project, "run long, key long, class long, error float, code binary")
     order = ["run", "key", "class"]
     ordered = placed.repartitionByRange(1 + rows // TASK_ROWS, *order).sortWithinPartitions(*order)
@@ -242,12 +243,13 @@ def compare_groups(vectors: DataFrame, groups: DataFrame, threshold: float) -> D
 
     A group is compared in pairs of chunks, so no task holds a large group.
     For each of them, every ``class`` gets the number of rows of other classes
-    that it is ``linked`` with, and the ``first`` class that links lead to.
+    that it is ``linked`` with, the ``first`` class that links lead to, and
+    whether this was the ``whole`` group.
     """
     chunks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("chunks"))
     members = vectors.join(groups.join(chunks, "group"), "class").withColumn("chunk", F.pmod(F.xxhash64("class"), "chunks"))
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).select(
-        "group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "class", "copies", "vector"
+        "group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "chunks", "class", "copies", "vector"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,6 +261,7 @@ def compare_groups(vectors: DataFrame, groups: DataFrame, threshold: float) -> D
         if low[0] != high[0]:
             near &= chunk[:, None] != chunk[None, :]
         first = names[first_members(len(names), *np.nonzero(near))]
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(near @ copies), pa.array(first)], ["class", "linked", "first"])
+        whole = pa.compute.equal(cell["chunks"].combine_chunks(), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(near @ copies), pa.array(first), whole], ["class", "linked", "first", "whole"])
 
-    return cut_lineage(cells.groupBy("group", "low", "high").applyInArrow(compare, "class long, linked long, first long"))
+    return cut_lineage(cells.groupBy("group", "low", "high").applyInArrow(compare, "class long, linked long, first long, whole boolean"))
