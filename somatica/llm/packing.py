@@ -95,8 +95,12 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
     Among the bins with room by every measure, a piece takes the one whose
     weighted residual capacity has the smallest norm once the piece is in.
+    A piece that exceeds a capacity by itself raises an error.
     """
     limits = np.array([capacity.tokens, capacity.documents, capacity.attention], dtype=np.float64)
+    longest = int(lengths.max(initial=0))
+    if longest and (np.array([longest, 1, longest**2]) > limits).any():
+        raise ValueError(f"A piece of {longest} tokens exceeds the capacity of a sequence; cut pieces shorter or raise it.")
     weights = np.array(capacity.weights)
     room = np.zeros((len(lengths) + 1, 3))
     bins = np.zeros(len(lengths), dtype=np.int64)

@@ -160,13 +160,13 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
 
 
 def with_groups(prints: DataFrame, key: str = "doc_id", max_bits: int = 4) -> DataFrame:
-    """Add ``component_id``: the smallest ``key`` that links lead to.
+    """Add or replace ``component_id``: the smallest ``key`` that links lead to.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked;
     equal fingerprints always are.  Null keys never name a group unless all
     of its keys are null.  ``prints`` is computed once and checkpointed.
     """
-    stored = cut_lineage(prints)
+    stored = cut_lineage(prints.drop("component_id"))
     smallest = stored.groupBy("fingerprint").agg(F.min(key).alias("smallest"))
     distinct = cut_lineage(smallest)
     groups = connected_components(near_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")

@@ -39,7 +39,7 @@ def with_token_counts(df: DataFrame, vocabulary: Vocabulary, cache: str, text: s
     spark = df.sparkSession
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     filled = F.coalesce(F.col(text), F.lit(""))
-    kept = [F.col(f"`{c}`") for c in df.columns if c not in (text, "n_bytes", "n_tokens", "digest")]
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in (text, "n_bytes", "n_tokens")]
     digest = content_digest(filled, vocabulary).alias("digest")
 
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache)
@@ -52,5 +52,6 @@ def with_token_counts(df: DataFrame, vocabulary: Vocabulary, cache: str, text: s
     counted.write.mode("append").parquet(cache)
 
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    rows = df.select(*kept, F.octet_length(filled).cast("long").alias("n_bytes"), digest)
-    return rows.join(counts, "digest", "left").drop("digest")
+    # The caller may have a column named digest, too.
+    rows = df.select(*kept, F.octet_length(filled).cast("long").alias("n_bytes"), digest.alias("_text_digest"))
+    return rows.join(counts.withColumnRenamed("digest", "_text_digest"), "_text_digest", "left").drop("_text_digest")

@@ -83,6 +83,22 @@ def test_best_fit_holds_every_capacity():
         assert np.bincount(bins, measure).max() <= most
 
 
+def test_pieces_beyond_a_capacity_are_refused():
+    assert len(packing.best_fit(np.zeros(0, np.int64), packing.Capacity())[0]) == 0
+    with pytest.raises(ValueError, match="90 tokens"):
+        packing.best_fit(np.array([10, 90]), packing.Capacity(tokens=100, documents=3, attention=5_000))
+
+
+def test_columns_named_like_working_columns(docs, tokenizer_file, scratch):
+    named = docs.withColumn("digest", F.lit("own")).withColumn("component_id", F.lit(-1))
+    vocabulary = tokens.load_vocabulary(tokenizer_file("word_bpe_49k.json"))
+    counted = token_counts.with_token_counts(named, vocabulary, f"{scratch}/named").collect()
+    assert len(counted) == len(TEXTS) and {r.digest for r in counted} == {"own"}
+    groups = simhash.with_groups(simhash.with_fingerprint(named))
+    assert groups.columns.count("component_id") == 1
+    assert {r.doc_id: r.component_id for r in groups.collect()}[4] == 3
+
+
 def luhn(number):
     doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(number))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
