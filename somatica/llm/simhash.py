@@ -7,6 +7,12 @@ and the triangle inequality tells which leaves a search must visit.  With
 the default blocks the search radius within a block is zero and each
 fingerprint visits one leaf per block; with fewer blocks it also visits the
 leaves whose boundary lies within the radius.
+
+A leaf that holds too many fingerprints, because a table is large or a block
+value common, is split further by a vantage-point tree over all 64 bits.
+There the search radius is the distance itself: a fingerprint lives in one
+room of the leaf and visits the rooms that the triangle inequality cannot
+rule out, and rooms compare their own fingerprints with all visitors.
 """
 
 from __future__ import annotations
@@ -26,6 +32,10 @@ BITS = 64
 SEED = 42
 #: Fingerprints that a leaf should hold, and that half a comparison may hold.
 LEAF_ROWS = 1024
+#: Fingerprints that vantage points of full leaves are chosen from, and the depth of their tree.
+#: Both decide how evenly leaves are split, not which links are found.
+SAMPLED_PRINTS = 1 << 14
+LEVELS = 10
 #: Shingles whose bits are counted at once; bounds the memory for long texts.
 COUNTED_SHINGLES = 1 << 16
 
@@ -103,7 +113,61 @@ def plant_tree(values: np.ndarray, rows: np.ndarray, radius: int, leaf_rows: int
     return leaves
 
 
-def near_links(prints: DataFrame, max_bits: int = 4, blocks: int | None = None) -> DataFrame:
+def choose_vantages(sample: np.ndarray, radius: int, levels: int = LEVELS) -> tuple[np.ndarray, np.ndarray]:
+    """Vantage point and boundary of each node; node n has children 2n and 2n+1.
+
+    A node takes, of a few candidates, the one with the fewest fingerprints
+    within ``radius`` of its median distance, as these must search both sides.
+    """
+    vantages, cuts = np.zeros(1 << levels, np.uint64), np.full(1 << levels, BITS)
+    members = {1: sample}
+    for node in range(1, 1 << levels):
+        own = members.pop(node, sample[:0])
+        if len(own) < 2:
+            continue
+        distance = np.bitwise_count(own[:: max(1, len(own) // 16)][:, None] ^ own).astype(int)
+        middle = np.median(distance, axis=1).astype(int)
+        near = (np.abs(distance - middle[:, None]) <= radius).sum(axis=1)
+        best = int(near.argmin())
+        vantages[node], cuts[node] = own[:: max(1, len(own) // 16)][best], middle[best]
+        members[2 * node], members[2 * node + 1] = own[distance[best] <= middle[best]], own[distance[best] > middle[best]]
+    return vantages, cuts
+
+
+def rooms_of(prints: np.ndarray, depth: np.ndarray, tree: tuple[np.ndarray, np.ndarray], radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, node and whether the row lives there, for all rooms it must search."""
+    vantages, cuts = tree
+    rows, nodes, home = np.arange(len(prints)), np.ones(len(prints), np.int64), np.ones(len(prints), bool)
+    for level in range(int(depth.max(initial=0))):
+        deeper = depth[rows] > level
+        distance = np.bitwise_count(prints[rows] ^ vantages[nodes]).astype(int)
+        inner = distance <= cuts[nodes]
+        near = deeper & (distance - radius <= cuts[nodes])
+        far = deeper & (distance + radius > cuts[nodes])
+        rows = np.concatenate([rows[~deeper], rows[near], rows[far]])
+        home = np.concatenate([home[~deeper], (home & inner)[near], (home & ~inner)[far]])
+        nodes = np.concatenate([nodes[~deeper], 2 * nodes[near], 2 * nodes[far] + 1])
+    return rows, nodes, home
+
+
+def split_full_leaves(placed: DataFrame, max_bits: int, leaf_rows: int) -> DataFrame:
+    """Give the fingerprints of full leaves their rooms; ``chunks`` then tells how full each room is."""
+    sample = placed.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLED_PRINTS).toArrow()
+    tree = choose_vantages(np.unique(np.asarray(sample["fingerprint"])).view(np.uint64), max_bits)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, leaf, depth = (np.asarray(c) for c in batch.columns)
+            rows, nodes, home = rooms_of(prints.view(np.uint64), depth, tree, max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (prints[rows], leaf[rows], nodes, home)], ["fingerprint", "leaf", "node", "home"])
+
+    depth = F.least(F.ceil(F.log2("chunks")).cast("int"), F.lit(LEVELS)).alias("depth")
+    visits = placed.select("fingerprint", "leaf", depth).mapInArrow(visit, "fingerprint long, leaf long, node long, home boolean")
+    sizes = visits.groupBy("leaf", "node").agg(F.ceil(F.count(F.lit(1)) / leaf_rows).alias("chunks"))
+    return visits.join(sizes, ["leaf", "node"])
+
+
+def near_links(prints: DataFrame, max_bits: int = 4, blocks: int | None = None, leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits``.
 
     ``prints`` has distinct longs in ``fingerprint``.  Every pair within the
@@ -119,41 +183,51 @@ def near_links(prints: DataFrame, max_bits: int = 4, blocks: int | None = None)
     block, values, rows = (np.asarray(c).astype(np.int64) for c in counted.columns)
     places, number = [], 0
     for own in (np.flatnonzero(block == k) for k in range(len(parts))):
-        for home, guests in plant_tree(values[own], rows[own], radius) if len(own) else []:
+        for home, guests in plant_tree(values[own], rows[own], radius, leaf_rows) if len(own) else []:
             members = own[np.concatenate([home, guests])]
-            chunks = -(-int(rows[members].sum()) // LEAF_ROWS)
+            chunks = -(-int(rows[members].sum()) // leaf_rows)
             places.append(np.stack([block[members], values[members], *np.full((2, len(members)), [[number], [chunks]])]))
             number += 1
     table = pa.table(list(np.concatenate(places, axis=1)) if places else [np.zeros(0, np.int64)] * 4, ["block", "value", "leaf", "chunks"])
     leaves = spark.createDataFrame(table)
 
-    # A leaf that one value overfills is compared in pairs of chunks.
+    placed = entries.join(F.broadcast(leaves), ["block", "value"]).select("fingerprint", "leaf", "chunks")
+    rooms = placed.filter("chunks = 1").select("*", F.lit(1).cast("long").alias("node"), F.lit(True).alias("home"))
+    if max(table["chunks"].to_pylist(), default=1) > 1:
+        rooms = rooms.unionByName(split_full_leaves(placed.filter("chunks > 1"), max_bits, leaf_rows))
+
+    # A room that is still too full is compared in pairs of chunks.
     chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks"))
-    shards = (
-        entries.join(F.broadcast(leaves), ["block", "value"])
-        .select("fingerprint", "leaf", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-        .select("fingerprint", "leaf", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
-    )
+    shards = rooms.select(
+        "fingerprint", "home", "leaf", "node", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("other")
+    ).select("fingerprint", "home", "leaf", "node", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints = np.unique(np.concatenate([np.asarray(b["fingerprint"]) for b in batches]))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_links(prints, max_bits)], ["a", "b"])
+        shard = pa.Table.from_batches(batches)
+        links = spanning_links(np.asarray(shard["fingerprint"]), np.asarray(shard["home"]), max_bits)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in links], ["a", "b"])
 
-    return shards.groupBy("leaf", "low", "high").applyInArrow(compare, "a long, b long")
+    return shards.groupBy("leaf", "node", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join what chains of near fingerprints connect."""
-    left, ends = prints.view(np.uint64), ([], [])
+def spanning_links(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what chains of near fingerprints connect.
+
+    Fingerprints at ``home`` look for neighbours.  The others only visit: each
+    gets one link to every chain that it touches.
+    """
+    values, ends = prints.view(np.uint64), ([], [])
+    left, visitors = values[home], values[~home]
     waiting: list[np.uint64] = []
     while len(left) or waiting:
         if not waiting:
-            waiting, left = [left[0]], left[1:]
+            waiting, left, unmet = [left[0]], left[1:], visitors
         current = waiting.pop()
-        near = np.bitwise_count(left ^ current) <= max_bits
-        if near.any():
-            found, left = left[near], left[~near]
-            waiting.extend(found)
+        near, met = (np.bitwise_count(others ^ current) <= max_bits for others in (left, unmet))
+        found = np.concatenate([left[near], unmet[met]])
+        if len(found):
+            waiting.extend(left[near])
+            left, unmet = left[~near], unmet[~met]
             ends[0].append(np.full(len(found), current))
             ends[1].append(found)
     return tuple(np.concatenate([np.zeros(0, np.uint64), *end]).view(np.int64) for end in ends)

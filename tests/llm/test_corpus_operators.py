@@ -188,6 +188,29 @@ def test_simhash_groups_match_all_pairs(spark, blocks):
     assert len({*zip(found, expected, strict=True)}) == len(set(expected)) == len(set(found))
 
 
+def test_full_leaves_are_split_without_losing_links(spark):
+    # Made-up fingerprints that agree on half of their bits, so that every leaf is full; many are near one another.
+    rng = np.random.default_rng(5)
+    centres = rng.integers(0, 2**32, 300, dtype=np.uint64)
+    prints = np.unique([int(centres[n % 300]) ^ sum(1 << int(b) for b in rng.choice(32, n % 6, replace=False)) for n in range(1500)]).astype(np.uint64)
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    rows = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    names = {r.node: r.component for r in connected_components(simhash.near_links(rows, 4, leaf_rows=64)).collect()}
+    found, expected = [names.get(int(p), int(p)) for p in prints], components_of(len(prints), near)
+    assert len({*zip(found, expected, strict=True)}) == len(set(expected)) == len(set(found))
+
+
+@pytest.mark.parametrize("shared", [0, 24])
+def test_triangle_bounds_save_comparisons(shared):
+    rng = np.random.default_rng(6)
+    prints = rng.integers(0, 2**63, 20_000, dtype=np.uint64) >> np.uint64(shared)
+    tree = simhash.choose_vantages(prints[:4000], 4)
+    _, nodes, home = simhash.rooms_of(prints, np.full(len(prints), 8), tree, 4)
+    assert home.sum() == len(prints)
+    compared = (np.bincount(nodes[home], minlength=512) * np.bincount(nodes, minlength=512)).sum()
+    assert compared < 0.5 * len(prints) ** 2
+
+
 def test_simhash_of_odd_texts(docs):
     prints = {r.doc_id: r.fingerprint for r in simhash.with_fingerprint(docs).collect()}
     assert prints[0] == prints[1] == prints[2] == 0
