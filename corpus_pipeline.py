@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somatica.llm import language, pii, queries, simhash, toxicity
-from somatica.session import read_table, store_table
+from somatica.session import read_table, rows_at_once, store_table
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
@@ -70,6 +70,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return queries.pack_documents(docs)
 
 
+#: Whole documents pass through Python beside the text that is judged, so few go at a time.
+ROWS_AT_ONCE = 2_000
+
 STAGES = [
     ("language", keep_known_languages),
     ("toxicity", drop_toxic),
@@ -82,6 +85,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a tables folder."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+    with rows_at_once(spark, ROWS_AT_ONCE):
+        for name, stage in STAGES:
+            docs = store_table(stage(spark, docs, tables_dir), name.replace(" ", "_"))
     return docs

@@ -1,5 +1,6 @@
 """The corpus pipeline and its stages on made-up documents."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,19 @@ def test_all_stages_take_what_the_one_before_kept(spark, tables_dir):
     assert max(used.values()) <= 2048
 
 
+def test_few_whole_documents_pass_through_python_at_once(spark, tables_dir, monkeypatch):
+    def batch_sizes(spark, docs, tables_dir):
+        return docs.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.num_rows])], ["rows"]) for b in batches), "rows long")
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    monkeypatch.setattr(pipeline, "STAGES", [("sizes", batch_sizes)])
+    monkeypatch.setattr(pipeline, "ROWS_AT_ONCE", 7, raising=False)
+    sizes = [row.rows for row in pipeline.run(spark, tables_dir).collect()]
+    assert sum(sizes) == 66 and max(sizes) <= 7
+    assert spark.conf.get(name) == before
+
+
 @pytest.mark.parametrize("name, stage", pipeline.STAGES)
 def test_stages_take_an_empty_table(spark, tables_dir, name, stage):
     empty = spark.createDataFrame([], SCHEMA)
