@@ -94,8 +94,8 @@ def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ssm = store_table(inputs.vcf_store_rows(spark, tables_dir), "matrix_store")
     src = Sources(spark, tables_dir)
+    ssm = store_table(src.variant_store(), "matrix_store")
     context = ann.with_context(ssm, src.tiles(), inputs.CONTEXT_TILE).filter(F.col("context").isNotNull())
     impact = ann.annotate_from_table(ssm, src.consequences(), "impact")
     freq = ann.annotate_frequency(ssm)

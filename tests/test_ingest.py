@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from somatica.operators.upsert import upsert_column
 from somatica.plans import ingest, inputs
+from somatica.plans.features import Sources
 from somatica.plans.readers import load_keyed_values
 from somatica.session import new_run_folder, read_table
 from somatica.streaming.vcf_stream import stream_parse_vcf
@@ -95,3 +96,21 @@ def test_store_is_partitioned_by_chromosome(spark, tables):
     files = store.inputFiles()
     assert files and all("chromosome=" in f for f in files)
     assert store.select("ssm_id").distinct().count() == store.count()
+
+
+def test_variant_lines_are_read_once_for_all_features(spark, scratch):
+    # The variants are made up for this test.
+    info = "ANN=G|missense_variant|MODERATE|GENE1|ENSG1|transcript|T1|protein_coding|1/3|c.4A>G|p.Arg2Leu||4/9|||"
+    lines = [
+        (1, "a.vcf", 1, "#CHROM\tPOS"),
+        (2, "a.vcf", 2, f"chr1\t10\tm1\tA\tG\t.\t.\t{info}\tDONOR_ID=D1;"),
+        (3, "a.vcf", 3, f"2\tx\tm2\tA\tG\t.\t.\t{info}\tDONOR_ID=D1;"),
+        (4, "a.vcf", 4, "1\t10\tm3\tA"),
+    ]
+    table = spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string")
+    table.write.parquet(f"{scratch}/vcf_lines.parquet")
+    src = Sources(spark, scratch)
+    store, consequences = src.variant_store(), src.consequences()
+    assert [(r.donor_id, r.mutation_id) for r in store.collect()] == [("D1", "m1")]
+    assert [(r.mutation_id, r.gene_id) for r in consequences.collect()] == [("m1", "ENSG1")]
+    assert not [f for df in (store, consequences) for f in df.inputFiles() if "vcf_lines" in f]
