@@ -131,9 +131,9 @@ def build_database(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = new_run_folder(spark, "database")
     icgc = export_to_store(inputs.export_rows(spark, tables_dir, check=True))
-    kept = inputs.vcf_kept_variants(spark, tables_dir)
-    store = write_mutation_store(icgc.unionByName(vcf.variants_to_store(kept)), f"{root}/ssm")
-    cons = write_table(vcf.consequence_table(kept), f"{root}/consequence")
+    src = Sources(spark, tables_dir, stored=True)
+    store = write_mutation_store(icgc.unionByName(src.variant_store()), f"{root}/ssm")
+    cons = write_table(vcf.consequence_table(src.variants()), f"{root}/consequence")
     records = read_table(spark, tables_dir, "pathway_records")
     write_table(pw.pathway_gene_names(records), f"{root}/kegg_gene")
     write_table(pw.pathway_gene_aliases(records), f"{root}/kegg_gene_alias")
@@ -141,7 +141,6 @@ def build_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     gp = write_table(pw.gene_pathways(records), f"{root}/kegg_gene_pathway")
     write_table(pw.link_cancer_pathways(cons, gp, names), f"{root}/kegg_cancer_gene_pathway")
     write_metadata(spark, f"{root}/metadata", {"ssm_count": store.count(), "consequence_count": cons.count()})
-    src = Sources(spark, tables_dir, stored=True)
     src._cache["consequences"] = cons
     catalogue = write_features(annotate(store, DEFAULT_FEATURES, src), DEFAULT_FEATURES, root)
     catalogue.write.parquet(f"{root}/catalogue")
